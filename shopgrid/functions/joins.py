@@ -1,0 +1,21 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions below this row count are shipped to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast only when the side is proven to hold at most max_rows rows.
+
+    The check reads at most max_rows + 1 rows. Beyond the bound the side is
+    returned unhinted and Spark plans a shuffle join, re-planned at run time by
+    adaptive execution (which may still broadcast it, by its measured size).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
