@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopgrid.plans import customers, products, quality, sales, star, warehouse
+from shopgrid.plans import customers, products, quality, sales, signals, star, trends, warehouse
 
 
 def _wh(spark: SparkSession, source_dir: str) -> warehouse.Warehouse:
@@ -210,3 +210,90 @@ def supplier_report(spark, source_dir):
 def category_year(spark, source_dir):
     wh = _wh(spark, source_dir)
     return products.category_year(wh.fact, wh.dim("dim_product"), wh.dim("dim_category"))
+
+
+# ---------------------------------------------------------------- daily series
+
+def _daily(spark, source_dir):
+    return sales.sales_daily(_wh(spark, source_dir).fact)
+
+
+def rolling_mean_30_partial(spark, source_dir):
+    return trends.rolling_mean_30_partial(_daily(spark, source_dir))
+
+
+def describe_measures(spark, source_dir):
+    return trends.describe_measures(_daily(spark, source_dir))
+
+
+def top_revenue_days(spark, source_dir):
+    return trends.top_revenue_days(_daily(spark, source_dir))
+
+
+def top_profit_days(spark, source_dir):
+    return trends.top_profit_days(_daily(spark, source_dir))
+
+
+def daily_trend_features(spark, source_dir):
+    return trends.daily_trend_features(_daily(spark, source_dir))
+
+
+def linear_trend(spark, source_dir):
+    return trends.linear_trend(_daily(spark, source_dir))
+
+
+def monthly_performance(spark, source_dir):
+    return trends.monthly_performance(_daily(spark, source_dir))
+
+
+def top_months(spark, source_dir):
+    return trends.top_months(monthly_performance(spark, source_dir))
+
+
+def bottom_months(spark, source_dir):
+    return trends.bottom_months(monthly_performance(spark, source_dir))
+
+
+def key_metrics(spark, source_dir):
+    return trends.key_metrics(_daily(spark, source_dir))
+
+
+def category_daily_trends(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return trends.category_daily_trends(trends.category_daily_totals(wh.fact, wh.dim("dim_product")))
+
+
+def season_month(spark, source_dir):
+    return trends.season_profile(_daily(spark, source_dir), "month")
+
+
+def season_weekday(spark, source_dir):
+    return trends.season_profile(_daily(spark, source_dir), "weekday")
+
+
+def season_quarter(spark, source_dir):
+    return trends.season_profile(_daily(spark, source_dir), "quarter")
+
+
+def daily_gap_fill(spark, source_dir):
+    return trends.daily_gap_fill(_daily(spark, source_dir))
+
+
+def anomaly_signals(spark, source_dir):
+    return signals.anomaly_signals(_daily(spark, source_dir))
+
+
+def signal_counts(spark, source_dir):
+    return signals.signal_counts(anomaly_signals(spark, source_dir))
+
+
+def iforest_features(spark, source_dir):
+    return signals.iforest_features(_daily(spark, source_dir))
+
+
+def forecast_features(spark, source_dir):
+    return signals.forecast_features(_daily(spark, source_dir))
+
+
+def seasonal_naive(spark, source_dir):
+    return signals.seasonal_naive(forecast_features(spark, source_dir))
