@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopgrid.plans import customers, products, quality, sales, signals, star, trends, warehouse
+from shopgrid.plans import baskets, customers, products, quality, sales, signals, star, trends, warehouse
 
 
 def _wh(spark: SparkSession, source_dir: str) -> warehouse.Warehouse:
@@ -297,3 +297,53 @@ def forecast_features(spark, source_dir):
 
 def seasonal_naive(spark, source_dir):
     return signals.seasonal_naive(forecast_features(spark, source_dir))
+
+
+# ---------------------------------------------------------------- market basket
+
+def _basket(spark, source_dir, min_product_orders: int = baskets.DEFAULT_MIN_PRODUCT_ORDERS):
+    wh = _wh(spark, source_dir)
+    return baskets.BasketAnalysis(wh.fact, wh.dim("dim_product"), min_product_orders)
+
+
+def frequent_products(spark, source_dir):
+    return _basket(spark, source_dir).frequent
+
+
+def basket_lists(spark, source_dir):
+    return _basket(spark, source_dir).baskets()
+
+
+def product_pairs(spark, source_dir):
+    return _basket(spark, source_dir).pairs()
+
+
+def pair_metrics(spark, source_dir):
+    return _basket(spark, source_dir).metrics()
+
+
+def association_rules(spark, source_dir):
+    return _basket(spark, source_dir).rules()
+
+
+def basket_summary(spark, source_dir):
+    b = _basket(spark, source_dir)
+    m = b.metrics()
+    return baskets.basket_summary(m, baskets.association_rules(m))
+
+
+def top_pairs_report(spark, source_dir):
+    return baskets.top_pairs_report(_basket(spark, source_dir).metrics())
+
+
+def top_rules_report(spark, source_dir):
+    return baskets.top_rules_report(_basket(spark, source_dir).rules())
+
+
+def pair_support_distribution(spark, source_dir):
+    return baskets.pair_support_distribution(_basket(spark, source_dir).pairs())
+
+
+def rule_significance(spark, source_dir):
+    b = _basket(spark, source_dir)
+    return baskets.rule_significance(b.pairs(), b.frequent, b.total_orders)
