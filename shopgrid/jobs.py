@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopgrid.plans import baskets, customers, products, quality, sales, signals, star, trends, warehouse
+from shopgrid.plans import customers, products, quality, sales, segments, signals, star, trends, warehouse
+from shopgrid.plans import baskets as basket_plan
+from shopgrid.plans import rfm as rfm_plan
 
 
 def _wh(spark: SparkSession, source_dir: str) -> warehouse.Warehouse:
@@ -301,16 +303,16 @@ def seasonal_naive(spark, source_dir):
 
 # ---------------------------------------------------------------- market basket
 
-def _basket(spark, source_dir, min_product_orders: int = baskets.DEFAULT_MIN_PRODUCT_ORDERS):
+def _basket(spark, source_dir, min_product_orders: int = basket_plan.DEFAULT_MIN_PRODUCT_ORDERS):
     wh = _wh(spark, source_dir)
-    return baskets.BasketAnalysis(wh.fact, wh.dim("dim_product"), min_product_orders)
+    return basket_plan.BasketAnalysis(wh.fact, wh.dim("dim_product"), min_product_orders)
 
 
 def frequent_products(spark, source_dir):
     return _basket(spark, source_dir).frequent
 
 
-def basket_lists(spark, source_dir):
+def baskets(spark, source_dir):
     return _basket(spark, source_dir).baskets()
 
 
@@ -329,21 +331,148 @@ def association_rules(spark, source_dir):
 def basket_summary(spark, source_dir):
     b = _basket(spark, source_dir)
     m = b.metrics()
-    return baskets.basket_summary(m, baskets.association_rules(m))
+    return basket_plan.basket_summary(m, basket_plan.association_rules(m))
 
 
 def top_pairs_report(spark, source_dir):
-    return baskets.top_pairs_report(_basket(spark, source_dir).metrics())
+    return basket_plan.top_pairs_report(_basket(spark, source_dir).metrics())
 
 
 def top_rules_report(spark, source_dir):
-    return baskets.top_rules_report(_basket(spark, source_dir).rules())
+    return basket_plan.top_rules_report(_basket(spark, source_dir).rules())
 
 
 def pair_support_distribution(spark, source_dir):
-    return baskets.pair_support_distribution(_basket(spark, source_dir).pairs())
+    return basket_plan.pair_support_distribution(_basket(spark, source_dir).pairs())
 
 
 def rule_significance(spark, source_dir):
     b = _basket(spark, source_dir)
-    return baskets.rule_significance(b.pairs(), b.frequent, b.total_orders)
+    return basket_plan.rule_significance(b.pairs(), b.frequent, b.total_orders)
+
+
+# ---------------------------------------------------------------- customer features and segments
+
+def rfm(spark, source_dir):
+    return rfm_plan.rfm(customer_performance(spark, source_dir))
+
+
+def rfm_stats(spark, source_dir):
+    return rfm_plan.rfm_stats(rfm(spark, source_dir))
+
+
+def rfm_histograms(spark, source_dir):
+    return rfm_plan.rfm_histograms(rfm(spark, source_dir))
+
+
+def rfm_log_scaled(spark, source_dir):
+    return rfm_plan.rfm_log_scaled(rfm(spark, source_dir))
+
+
+def feature_correlation(spark, source_dir):
+    return rfm_plan.feature_correlation(rfm(spark, source_dir))
+
+
+_SEGMENTATIONS: dict = {}
+
+
+def _memo(spark, source_dir, what, build):
+    key = (spark.sparkContext.applicationId, source_dir, what)
+    if key not in _SEGMENTATIONS:
+        _SEGMENTATIONS[key] = build()
+    return _SEGMENTATIONS[key]
+
+
+def customer_segmentation(spark, source_dir) -> segments.Segmentation:
+    return _memo(spark, source_dir, "customers", lambda: segments.Segmentation(
+        rfm_log_scaled(spark, source_dir), "customer_id", rfm_plan.SCALED, k=2))
+
+
+def product_segmentation(spark, source_dir) -> segments.Segmentation:
+    return _memo(spark, source_dir, "products", lambda: segments.Segmentation(
+        product_features(spark, source_dir), "product_id", segments.PRODUCT_SCALED, k=4))
+
+
+def customer_segments(spark, source_dir):
+    return customer_segmentation(spark, source_dir).labelled(segments.customer_rule)
+
+
+def customer_segment_profile(spark, source_dir):
+    feats = rfm(spark, source_dir)
+    return segments.segment_profile(customer_segments(spark, source_dir), feats, "customer_id",
+                                    rfm_plan.FEATURES, "customers")
+
+
+def product_features(spark, source_dir):
+    return segments.product_features(product_report(spark, source_dir))
+
+
+def product_segments(spark, source_dir):
+    return product_segmentation(spark, source_dir).labelled(segments.product_rule)
+
+
+def product_segment_profile(spark, source_dir):
+    rep = product_report(spark, source_dir)
+    return segments.segment_profile(product_segments(spark, source_dir), rep, "product_id",
+                                    segments.PRODUCT_FEATURES, "products", totals=["revenue", "profit"])
+
+
+def kmeans_centers(spark, source_dir):
+    c = customer_segmentation(spark, source_dir).centers_frame(segments.customer_rule, "customers")
+    p = product_segmentation(spark, source_dir).centers_frame(segments.product_rule, "products")
+    return c.unionByName(p, allowMissingColumns=True)
+
+
+def pca_2d(spark, source_dir):
+    return segments.pca_2d(rfm_log_scaled(spark, source_dir), "customer_id", rfm_plan.SCALED)
+
+
+def segment_sizes(spark, source_dir):
+    from pyspark.sql import functions as F
+    c = customer_segments(spark, source_dir).groupBy("segment").count().withColumn("entity", F.lit("customers"))
+    p = product_segments(spark, source_dir).groupBy("segment").count().withColumn("entity", F.lit("products"))
+    return (c.unionByName(p).select("entity", "segment", F.col("count").cast("bigint").alias("rows"))
+            .orderBy("entity", F.col("rows").desc(), "segment"))
+
+
+def cluster_quality(spark, source_dir):
+    rows = []
+    for entity, seg in [("customers", customer_segmentation(spark, source_dir)),
+                        ("products", product_segmentation(spark, source_dir))]:
+        s = segments.cluster_scores(seg.assigned, seg.columns)
+        rows.append((entity, len(seg.centers), s["inertia"], s["silhouette_score"],
+                     s["calinski_harabasz_score"], s["davies_bouldin_score"]))
+    return spark.createDataFrame(rows, "entity string, k int, inertia double, silhouette_score double, "
+                                       "calinski_harabasz_score double, davies_bouldin_score double")
+
+
+def segment_value_share(spark, source_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    perf = customer_performance(spark, source_dir).select("customer_id", "revenue", "profit")
+    rep = product_report(spark, source_dir).select("product_id", "revenue", "profit")
+    c = customer_segments(spark, source_dir).join(perf, "customer_id").withColumn("entity", F.lit("customers"))
+    p = product_segments(spark, source_dir).join(rep, "product_id").withColumn("entity", F.lit("products"))
+    both = c.select("entity", "segment", "revenue", "profit").unionByName(
+        p.select("entity", "segment", "revenue", "profit"))
+    g = both.groupBy("entity", "segment").agg(F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"))
+    w = Window.partitionBy("entity")
+    return g.select("entity", "segment", F.round("revenue", 2).alias("revenue"), F.round("profit", 2).alias("profit"),
+                    F.round(F.col("revenue") / F.sum("revenue").over(w) * 100, 2).alias("revenue_share_percent"),
+                    F.round(F.col("profit") / F.sum("profit").over(w) * 100, 2).alias("profit_share_percent")
+                    ).orderBy("entity", "segment")
+
+
+def kmeans_sweep(spark, source_dir):
+    seg = customer_segmentation(spark, source_dir)
+    return _memo(spark, source_dir, "kmeans_sweep",
+                 lambda: segments.kmeans_sweep(seg.vectors, seg.columns).cache())
+
+
+def gmm_sweep(spark, source_dir):
+    seg = customer_segmentation(spark, source_dir)
+    return _memo(spark, source_dir, "gmm_sweep", lambda: segments.gmm_sweep(seg.vectors, seg.columns).cache())
+
+
+def clustering_comparison(spark, source_dir):
+    return segments.clustering_comparison(kmeans_sweep(spark, source_dir), gmm_sweep(spark, source_dir))
