@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopgrid.plans import customers, products, quality, sales, segments, signals, star, trends, warehouse
 from shopgrid.plans import baskets as basket_plan
+from shopgrid.plans import decomposition
+from shopgrid.session import checkpoint_dir
 from shopgrid.plans import rfm as rfm_plan
 
 
@@ -476,3 +478,36 @@ def gmm_sweep(spark, source_dir):
 
 def clustering_comparison(spark, source_dir):
     return segments.clustering_comparison(kmeans_sweep(spark, source_dir), gmm_sweep(spark, source_dir))
+
+
+# ---------------------------------------------------------------- decomposition and ensemble
+
+def stl_decompose(spark, source_dir):
+    """STL of the gap-filled daily revenue; checkpointed once, since several jobs reuse it."""
+    checkpoint_dir(spark)
+    return _memo(spark, source_dir, "stl", lambda: decomposition.stl_decompose(
+        trends.daily_gap_fill(_daily(spark, source_dir))).checkpoint(eager=True))
+
+
+def stl_component_stats(spark, source_dir):
+    return decomposition.stl_component_stats(stl_decompose(spark, source_dir))
+
+
+def seasonality_strength(spark, source_dir):
+    return decomposition.seasonality_strength(stl_decompose(spark, source_dir))
+
+
+def _ensemble(spark, source_dir):
+    return decomposition.ensemble(_daily(spark, source_dir), stl_decompose(spark, source_dir))
+
+
+def ensemble_anomaly_report(spark, source_dir):
+    return decomposition.ensemble_anomaly_report(_ensemble(spark, source_dir))
+
+
+def anomaly_level_counts(spark, source_dir):
+    return decomposition.anomaly_level_counts(_ensemble(spark, source_dir))
+
+
+def top_anomalies(spark, source_dir):
+    return decomposition.top_anomalies(_ensemble(spark, source_dir))
