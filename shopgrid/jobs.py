@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopgrid.plans import customers, products, quality, sales, segments, signals, star, trends, warehouse
 from shopgrid.plans import baskets as basket_plan
-from shopgrid.plans import decomposition
+from shopgrid.plans import decomposition, isolation
 from shopgrid.session import checkpoint_dir
 from shopgrid.plans import rfm as rfm_plan
 
@@ -511,3 +511,23 @@ def anomaly_level_counts(spark, source_dir):
 
 def top_anomalies(spark, source_dir):
     return decomposition.top_anomalies(_ensemble(spark, source_dir))
+
+
+# ---------------------------------------------------------------- isolation forest
+
+def iforest_score(spark, source_dir):
+    checkpoint_dir(spark)
+    return _memo(spark, source_dir, "iforest", lambda: isolation.iforest_score(
+        iforest_features(spark, source_dir)).checkpoint(eager=True))
+
+
+def iforest_top(spark, source_dir):
+    return isolation.iforest_top(iforest_score(spark, source_dir))
+
+
+def iforest_summary(spark, source_dir):
+    return isolation.iforest_summary(iforest_score(spark, source_dir))
+
+
+def anomaly_agreement(spark, source_dir):
+    return isolation.anomaly_agreement(_ensemble(spark, source_dir), iforest_score(spark, source_dir))
