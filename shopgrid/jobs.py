@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopgrid.plans import customers, products, quality, sales, segments, signals, star, trends, warehouse
 from shopgrid.plans import baskets as basket_plan
-from shopgrid.plans import decomposition, isolation
+from pyspark.sql import functions as F
+
+from shopgrid.operators.trees import TreeEnsemble
+from shopgrid.plans import decomposition, forecast, isolation
 from shopgrid.session import checkpoint_dir
 from shopgrid.plans import rfm as rfm_plan
 
@@ -531,3 +534,52 @@ def iforest_summary(spark, source_dir):
 
 def anomaly_agreement(spark, source_dir):
     return isolation.anomaly_agreement(_ensemble(spark, source_dir), iforest_score(spark, source_dir))
+
+
+# ---------------------------------------------------------------- forecasting
+
+def _holdout_model(spark, source_dir):
+    def build():
+        feats = forecast_features(spark, source_dir)
+        model = forecast.fit(feats.filter(~F.col("is_test")))
+        return model, TreeEnsemble.from_gbt(model)
+    return _memo(spark, source_dir, "gbt", build)
+
+
+def forecast_holdout(spark, source_dir):
+    model, _ = _holdout_model(spark, source_dir)
+    return forecast.forecast_holdout(forecast_features(spark, source_dir), model)
+
+
+def forecast_metrics(spark, source_dir):
+    return forecast.forecast_metrics(forecast_holdout(spark, source_dir))
+
+
+def forecast_recursive(spark, source_dir):
+    checkpoint_dir(spark)
+    _, trees = _holdout_model(spark, source_dir)
+    return _memo(spark, source_dir, "recursive", lambda: forecast.recursive_forecast(
+        _daily(spark, source_dir), trees).checkpoint(eager=True))
+
+
+def forecast_summary(spark, source_dir):
+    return forecast.forecast_summary(forecast_recursive(spark, source_dir))
+
+
+def forecast_monthly(spark, source_dir):
+    return forecast.forecast_monthly(forecast_recursive(spark, source_dir))
+
+
+def rolling_origin_cv(spark, source_dir):
+    return forecast.rolling_origin_cv(forecast_features(spark, source_dir))
+
+
+def category_forecast(spark, source_dir):
+    """One boosted-tree model over all category series, then a recursive forecast per category."""
+    wh = _wh(spark, source_dir)
+    series = trends.category_daily_totals(wh.fact, wh.dim("dim_product")).filter(
+        F.col("category_id").isNotNull())
+    keys = ["category_id"]
+    feats = signals.forecast_features(series, keys)
+    model = forecast.fit(feats.filter(~F.col("is_test")), keys)
+    return forecast.recursive_forecast(series, TreeEnsemble.from_gbt(model), keys)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopgrid.plans import star
-from shopgrid.session import job_dir, read_text, write_text_atomic
+from shopgrid.session import job_dir, read_text, ship_package, write_text_atomic
 from shopgrid.sources.extracts import read_extract
 from shopgrid.sources.schemas import STAGING_TABLES
 
@@ -194,6 +194,7 @@ def published(spark: SparkSession, source_dir: str) -> Warehouse:
     Reports read the written star instead of re-planning the ETL, so the
     lines×orders join runs once per session however many reports follow.
     """
+    ship_package(spark)
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
     wh = _PUBLISHED.get(key)
     if wh is None:
