@@ -15,7 +15,7 @@ from shopgrid.plans import baskets as basket_plan
 from pyspark.sql import functions as F
 
 from shopgrid.operators.trees import TreeEnsemble
-from shopgrid.plans import decomposition, forecast, isolation
+from shopgrid.plans import approx, decomposition, forecast, incremental, isolation
 from shopgrid.session import checkpoint_dir
 from shopgrid.plans import rfm as rfm_plan
 
@@ -583,3 +583,36 @@ def category_forecast(spark, source_dir):
     feats = signals.forecast_features(series, keys)
     model = forecast.fit(feats.filter(~F.col("is_test")), keys)
     return forecast.recursive_forecast(series, TreeEnsemble.from_gbt(model), keys)
+
+
+# ---------------------------------------------------------------- streaming
+
+def streaming_daily_sales(spark, source_dir):
+    """Stream the order lines and orders extracts through the incremental daily-sales job."""
+    from shopgrid.streaming.daily_sales import DailySalesStream
+    x = _x(spark, source_dir)
+    root = warehouse.default_warehouse_dir(spark, source_dir) + "/stream-" + warehouse.new_run_id()
+    customer_ids = x.customers.select("customer_id").unionByName(x.customer_updates.select("customer_id"))
+    job = DailySalesStream(spark, root, star.resolvable_products(x), customer_ids, x.employees)
+    job.run(f"{source_dir}/order_details.parquet", f"{source_dir}/store_orders.parquet")
+    return job.result()
+
+
+# ---------------------------------------------------------------- large-scale sketches and incremental load
+
+def approx_monthly_customers(spark, source_dir):
+    return approx.approx_monthly_customers(_wh(spark, source_dir).fact)
+
+
+def approx_order_value_quantiles(spark, source_dir):
+    return approx.approx_order_value_quantiles(_wh(spark, source_dir).fact)
+
+
+def fact_incremental_load(spark, source_dir):
+    """Load the fact in two runs: orders up to the median order id, then the rest."""
+    x = _x(spark, source_dir)
+    fact_dir = warehouse.default_warehouse_dir(spark, source_dir) + "/incremental-" + warehouse.new_run_id()
+    cut = x.store_orders.agg(F.percentile_approx("order_id", 0.5)).first()[0]
+    incremental.load_increment(spark, x, fact_dir, max_order_id=cut)
+    incremental.load_increment(spark, x, fact_dir)
+    return incremental.read_fact(spark, fact_dir)
