@@ -9,6 +9,8 @@ of another pass over the lines.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -206,7 +208,10 @@ def kpi_cube(fact: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -
                 .agg(F.sum("u").alias("u"), F.sum("r").alias("r"), F.sum("p").alias("p")))
     measures = [F.count(F.lit(1)).alias("o"), F.sum("u").alias("u"), F.sum("r").alias("r"),
                 F.sum("p").alias("p")]
-    with_cat = base.cube("year_number", "month_number", "category_id", "country").agg(
+    others = ["year_number", "month_number", "country"]
+    sets = [[c for c, keep in zip(others, mask) if keep] + ["category_id"]
+            for mask in itertools.product([True, False], repeat=3)]
+    with_cat = base.groupingSets(sets, "year_number", "month_number", "category_id", "country").agg(
         F.grouping_id().alias("grouping_id"), *measures)
     without_cat = by_order.cube("year_number", "month_number", "country").agg(
         (F.grouping("year_number") * 8 + F.grouping("month_number") * 4 + 2

@@ -37,3 +37,14 @@ def sf001() -> str:
 def duck01(sf01):
     from frames import duck_for
     return duck_for(sf01)
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd):
+    from frames import duck_for
+    return duck_for(odd)
