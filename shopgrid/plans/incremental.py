@@ -53,6 +53,8 @@ def load_increment(spark: SparkSession, x: star.Extracts, fact_dir: str,
     if loaded is not None:
         lines = lines.join(loaded.select("order_id").distinct(), "order_id", "left_anti")
     lines = lines.select(*star.FACT_COLUMNS)
+    if lines.isEmpty():
+        return 0
     run = new_run_id()
     _write_run(lines, fact_dir, run)
     written = spark.read.parquet(f"{fact_dir}/run={run}")

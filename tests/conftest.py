@@ -48,3 +48,9 @@ def odd() -> str:
 def duck_odd(odd):
     from frames import duck_for
     return duck_for(odd)
+
+
+@pytest.fixture(scope="session")
+def duck001(sf001):
+    from frames import duck_for
+    return duck_for(sf001)
