@@ -9,15 +9,14 @@ jobs that load the warehouse write their tables there too.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from shopgrid.plans import customers, products, quality, sales, segments, signals, star, trends, warehouse
-from shopgrid.plans import baskets as basket_plan
 from pyspark.sql import functions as F
 
 from shopgrid.operators.trees import TreeEnsemble
-from shopgrid.plans import approx, decomposition, forecast, incremental, isolation
-from shopgrid.session import checkpoint_dir
+from shopgrid.plans import (approx, customers, decomposition, density, forecast, incremental, isolation,
+                            products, quality, sales, segments, signals, star, trends, warehouse)
+from shopgrid.plans import baskets as basket_plan
 from shopgrid.plans import rfm as rfm_plan
+from shopgrid.session import checkpoint_dir
 
 
 def _wh(spark: SparkSession, source_dir: str) -> warehouse.Warehouse:
@@ -433,7 +432,6 @@ def pca_2d(spark, source_dir):
 
 
 def segment_sizes(spark, source_dir):
-    from pyspark.sql import functions as F
     c = customer_segments(spark, source_dir).groupBy("segment").count().withColumn("entity", F.lit("customers"))
     p = product_segments(spark, source_dir).groupBy("segment").count().withColumn("entity", F.lit("products"))
     return (c.unionByName(p).select("entity", "segment", F.col("count").cast("bigint").alias("rows"))
@@ -453,7 +451,6 @@ def cluster_quality(spark, source_dir):
 
 def segment_value_share(spark, source_dir):
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
     perf = customer_performance(spark, source_dir).select("customer_id", "revenue", "profit")
     rep = product_report(spark, source_dir).select("product_id", "revenue", "profit")
     c = customer_segments(spark, source_dir).join(perf, "customer_id").withColumn("entity", F.lit("customers"))
@@ -479,8 +476,15 @@ def gmm_sweep(spark, source_dir):
     return _memo(spark, source_dir, "gmm_sweep", lambda: segments.gmm_sweep(seg.vectors, seg.columns).cache())
 
 
+def dbscan_sweep(spark, source_dir):
+    """DBSCAN of the log-scaled customer features over the radius and minimum-size grid."""
+    return _memo(spark, source_dir, "dbscan_sweep", lambda: density.dbscan_sweep(
+        rfm_log_scaled(spark, source_dir), "customer_id", rfm_plan.SCALED).cache())
+
+
 def clustering_comparison(spark, source_dir):
-    return segments.clustering_comparison(kmeans_sweep(spark, source_dir), gmm_sweep(spark, source_dir))
+    return segments.clustering_comparison(kmeans_sweep(spark, source_dir), gmm_sweep(spark, source_dir),
+                                          dbscan_sweep(spark, source_dir))
 
 
 # ---------------------------------------------------------------- decomposition and ensemble
