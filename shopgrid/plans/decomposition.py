@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopgrid.functions import windows as W
+from shopgrid.functions.groups import spread_groups
 from shopgrid.functions.measures import safe_div
 from shopgrid.operators.stl import StlParams, stl
 from shopgrid.plans import signals
@@ -53,7 +54,7 @@ def stl_decompose(filled: DataFrame, keys: Sequence[str] = (), column: str = "re
         src = src.withColumn("_series", F.lit(0))
         grouped = src.groupBy("_series")
         return grouped.applyInPandas(lambda p: decompose(p.drop(columns=["_series"])), schema)
-    return src.groupBy(*keys).applyInPandas(decompose, schema)
+    return spread_groups(src, keys).groupBy(*keys).applyInPandas(decompose, schema)
 
 
 def stl_component_stats(components: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopgrid.functions.groups import spread_groups
 from shopgrid.operators.iforest import NODE_COLUMNS, Forest, build_trees
 from shopgrid.plans.signals import IFOREST_FEATURES
 
@@ -28,8 +29,8 @@ def grow_forest(features: DataFrame, columns: list[str] = IFOREST_FEATURES, tree
     draw = F.xxhash64(F.lit(seed), F.col("tree"), F.col("full_date"))
     pick = F.row_number().over(Window.partitionBy("tree").orderBy(draw, "full_date"))
     # every day is a candidate for every tree; each tree keeps the psi days of smallest hash
-    sample = (rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-              .withColumn("_pick", pick).filter(F.col("_pick") <= psi).drop("_pick", "full_date"))
+    per_tree = spread_groups(rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))), ["tree"])
+    sample = (per_tree.withColumn("_pick", pick).filter(F.col("_pick") <= psi).drop("_pick", "full_date"))
     built = sample.groupBy("tree").applyInPandas(
         lambda pdf: build_trees(pdf, columns, psi, seed), NODE_SCHEMA)
     return built.toPandas()[NODE_COLUMNS], psi

@@ -34,6 +34,18 @@ def with_vector(df: DataFrame, columns: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=columns, outputCol="features").transform(df)
 
 
+def sized(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
+    """Coalesce to about rows_per_partition rows per partition (never more partitions than now).
+
+    Iterative fits run one job per iteration; on a small entity table the
+    per-task cost of many near-empty partitions dominates, while a large table
+    keeps its partitions.
+    """
+    current = df.rdd.getNumPartitions()
+    wanted = max(1, -(-df.count() // rows_per_partition))
+    return df.coalesce(wanted) if wanted < current else df
+
+
 def in_parallel(fn, items, workers: int = 8) -> list:
     """Run independent Spark fits as concurrent jobs of one session."""
     with ThreadPoolExecutor(max_workers=workers) as pool:
@@ -110,7 +122,8 @@ class Segmentation:
     def __init__(self, scaled: DataFrame, id_col: str, columns: list[str], k: int, starts: int = 20):
         self.id_col = id_col
         self.columns = columns
-        self.vectors = with_vector(scaled, columns).persist()
+        self.vectors = sized(with_vector(scaled, columns)).persist()
+        self.vectors.count()  # fill the cache once, before the restarts read it concurrently
         self.model = best_kmeans(self.vectors, k, starts)
         self.assigned = self.model.transform(self.vectors).withColumn("cluster", F.col("cluster").cast("int"))
         self.centers = centers_of(self.assigned, columns)
