@@ -24,6 +24,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopgrid.functions.joins import bounded_broadcast
 from shopgrid.functions.measures import money_out
 from shopgrid.session import path_exists
 from shopgrid.sources.schemas import ALL_SCHEMAS
@@ -74,9 +75,9 @@ class DailySalesStream:
                  employee_ids: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.products = F.broadcast(products.select("product_id", F.col("cost").alias("unit_cost")))
+        self.products = bounded_broadcast(products.select("product_id", F.col("cost").alias("unit_cost")))
         self.customer_ids = customer_ids.select("customer_id").distinct()
-        self.employee_ids = F.broadcast(employee_ids.select("employee_id").distinct())
+        self.employee_ids = bounded_broadcast(employee_ids.select("employee_id").distinct())
 
     @property
     def lines_dir(self):
@@ -118,6 +119,7 @@ class DailySalesStream:
                  .join(self.customer_ids, "customer_id", "left_semi")
                  .select("order_id", F.to_date("order_date").alias("full_date"))
                  .withColumn("month_start", F.trunc("full_date", "month"))
+                 # one row per calendar month touched by the batch: bounded by the calendar, not the data
                  .join(F.broadcast(months), "month_start", "left_semi"))
         lines = (all_lines.join(valid.select("order_id"), "order_id", "left_semi")
                  .repartition("order_id").dropDuplicates())
