@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopgrid.plans import star
-from shopgrid.plans.warehouse import new_run_id
+from shopgrid.plans.warehouse import new_run_id, write_fact
 from shopgrid.session import read_text, write_text_atomic
 
 MANIFEST = "_committed_runs"
@@ -36,8 +36,7 @@ def read_fact(spark: SparkSession, fact_dir: str) -> DataFrame | None:
 
 
 def _write_run(fact: DataFrame, fact_dir: str, run: str) -> None:
-    (fact.withColumn("order_year", F.year("order_date")).withColumn("order_month", F.month("order_date"))
-     .write.mode("errorifexists").partitionBy("order_year", "order_month").parquet(f"{fact_dir}/run={run}"))
+    write_fact(fact, f"{fact_dir}/run={run}")
 
 
 def load_increment(spark: SparkSession, x: star.Extracts, fact_dir: str,
