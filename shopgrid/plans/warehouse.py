@@ -158,7 +158,9 @@ def build_warehouse(spark: SparkSession, x: star.Extracts, previous: Warehouse |
 def analyze_tables(spark: SparkSession, wh: Warehouse) -> None:
     """Register the published tables and refresh optimizer statistics."""
     db = "shopgrid_" + hashlib.sha1(wh.root.encode()).hexdigest()[:10]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    # the database folder sits beside the tables in the shared warehouse folder, not in the
+    # session's default (driver-local) warehouse dir
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{wh.root}/catalog'")
     for name in WAREHOUSE_TABLES:
         spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
         spark.sql(f"CREATE TABLE {db}.{name} USING parquet LOCATION '{wh.path(name)}'")
