@@ -60,10 +60,12 @@ class Extracts:
     def lines(self) -> DataFrame:
         """Order lines with identical repeated rows removed.
 
-        Hash-partitioned by order_id first, so the distinct and the later
-        join with the orders share one shuffle.
+        The distinct is combined map-side and shuffles on the whole row, so the
+        lines of one very large order still spread over many tasks; the later
+        join with the orders is a planned shuffle join, whose oversized
+        partitions adaptive execution splits.
         """
-        return self.order_details.repartition("order_id").dropDuplicates()
+        return self.order_details.dropDuplicates()
 
 
 # ---------------------------------------------------------------- dimensions

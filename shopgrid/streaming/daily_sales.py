@@ -122,7 +122,7 @@ class DailySalesStream:
                  # one row per calendar month touched by the batch: bounded by the calendar, not the data
                  .join(F.broadcast(months), "month_start", "left_semi"))
         lines = (all_lines.join(valid.select("order_id"), "order_id", "left_semi")
-                 .repartition("order_id").dropDuplicates())
+                 .dropDuplicates())
         j = lines.join(self.products, "product_id").join(valid, "order_id")
         cost = (F.col("quantity") * F.col("unit_cost")).cast("decimal(18,2)")
         g = j.groupBy("month_start", "full_date").agg(
