@@ -50,7 +50,7 @@ def _orphans(df: DataFrame, col: str, keys: DataFrame) -> DataFrame:
 
 
 def dq_report(x: Extracts, fact: DataFrame) -> DataFrame:
-    lines = x.order_details.repartition("order_id").dropDuplicates()
+    lines = x.lines()
     orders = x.store_orders.dropDuplicates(["order_id"])
     products = x.products.dropDuplicates()
     expected = F.round(F.col("quantity") * F.col("unit_price") * (F.lit(1) - F.col("discount")), 2)

@@ -228,7 +228,7 @@ def raw_vs_warehouse(order_details: DataFrame, store_orders: DataFrame, fact: Da
     """Yearly revenue of the raw lines of dated orders against the fact."""
     orders = (store_orders.dropDuplicates(["order_id"]).filter(F.col("order_date").isNotNull())
               .select("order_id", F.year("order_date").alias("year_number")))
-    lines = order_details.repartition("order_id").dropDuplicates().select("order_id", "revenue")
+    lines = order_details.dropDuplicates().select("order_id", "revenue")
     raw = lines.join(orders, "order_id").groupBy("year_number").agg(F.sum("revenue").alias("raw"))
     fct = fact.groupBy(F.year("order_date").alias("year_number")).agg(F.sum("revenue").alias("fct"))
     j = raw.join(fct, "year_number", "full_outer")
