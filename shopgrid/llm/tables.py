@@ -26,6 +26,11 @@ def prepare(spark: SparkSession) -> None:
     ship_package(spark)
 
 
+def held_out(folds: int, fold: int) -> F.Column:
+    """Whether a document's id falls into the fold that learning leaves out."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of the undirected edges (a, b); root is the smallest node.
 

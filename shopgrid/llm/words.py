@@ -16,10 +16,13 @@ import pyarrow.compute as pc
 #: Bytes of text that are hashed at a time; one longer text is taken alone.
 SLICE_BYTES = 4 << 20
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
+#: Bytes between words of letters: all of ASCII but A-Z and a-z. Bytes of other characters count as letters.
+NOT_LETTERS = np.arange(256) < 128
+NOT_LETTERS[[*range(65, 91), *range(97, 123)]] = False
 _CODES = np.random.default_rng(11).integers(0, 2**64, 256, dtype=np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -51,9 +54,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def word_spans(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte and length of each word, and the number of words before each text."""
-    word = ~_SPACE[raw]
+def word_spans(raw: np.ndarray, at: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and length of each word, and the number of words before each text; ``gaps`` tells the bytes between words."""
+    word = ~gaps[raw]
     begins = word.copy()
     begins[1:] &= ~word[:-1]
     inner = at[(at > 0) & (at < len(raw))]
@@ -65,12 +68,12 @@ def word_spans(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def span_hashes(raw: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes, A-Z in lower case."""
+    """A 64-bit hash of each span of bytes, with A-Z taken in lower case."""
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
     first = np.cumsum(lengths) - lengths
     place = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
-    code = _CODES[_LOWER[raw[np.repeat(starts, lengths) + place]]]
+    code = _CODES[LOWER[raw[np.repeat(starts, lengths) + place]]]
     with np.errstate(over="ignore"):
         powers = np.multiply.accumulate(np.full(int(lengths.max()), _STEP, dtype=np.uint64))
         return mix(np.add.reduceat(code * powers[place], first) + lengths.astype(np.uint64))
