@@ -267,6 +267,24 @@ def _tile_links(docs: DataFrame, sets: DataFrame, candidates: DataFrame, width:
             .mapInArrow(_exact_links(width, percent), "a binary, b binary"))
 
 
+def without_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
+    """One row of each near-duplicate group, the one with the smallest doc_id, with all its columns.
+
+    Documents without words stay, but for repeated rows of the same doc_id and
+    text, of which one stays. Rows without doc_id go if their group has one with.
+    ``docs`` has no column that begins with two underscores.
+    """
+    groups = near_duplicate_groups(docs, threshold, width)
+    alone = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "text_key"))
+    first = groups.groupBy("component_id", alone).agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first"), F.count("*").alias("__rows"))
+    first = saved(first.select(F.col("first.doc_id").alias("__doc"), F.col("first.text_key").alias("__key"), "__rows"), "first")
+    kept = docs.withColumn("__own", F.xxhash64("text")).join(first, F.col("doc_id").eqNullSafe(F.col("__doc")) & (F.col("__own") == F.col("__key")))
+    # only rows that share their group need to be looked at for repeated ones
+    kept = kept.where("__rows = 1").union(kept.where("__rows > 1").dropDuplicates(["__doc", "__key"]))
+    return kept.select(*docs.columns)
+
+
 def jaccard_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shingle count and near-duplicate group of every document."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopgrid.llm.tables import held_out, prepare, saved
@@ -200,22 +200,34 @@ def fit_examples(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
     return ExampleIndex(vocabulary, idf, examples, share, weights)
 
 
+def toxicity_column(spark: SparkSession, index: ExampleIndex) -> Callable[[str], Column]:
+    """A column function of texts: the likeliness of label 1 (score) and the ids of the nearest examples (evidence)."""
+    prepare(spark)
+    model = spark.sparkContext.broadcast(index)
+
+    @F.arrow_udf("score double, evidence array<long>")
+    def scored(texts: pa.Array) -> pa.Array:
+        rows = pa.RecordBatch.from_arrays([texts], names=["text"])
+        parts = [model.value.score(part.column("text")) for part in text_slices(rows)]
+        scores = np.concatenate([scores for scores, _ in parts]) if parts else np.zeros(0)
+        evidence = pa.array([ids for _, found in parts for ids in found], pa.list_(pa.int64()))
+        return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), evidence], ["score", "evidence"])
+
+    return scored
+
+
 def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
-    """(doc_id, score, evidence) for every row: the likeliness of label 1 and the ids of the nearest examples.
+    """(doc_id, score, evidence) for every row of ``docs``.
 
     Texts without a known term, null and empty ones included, get the score of
     such examples and no evidence. Only doc_id and text are read.
     """
-    prepare(docs.sparkSession)
-    model = docs.sparkSession.sparkContext.broadcast(index)
+    return docs.select("doc_id", toxicity_column(docs.sparkSession, index)("text").alias("toxicity")).select("doc_id", "toxicity.*")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch):
-                scores, evidence = model.value.score(part.column("text"))
-                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "score": scores, "evidence": pa.array(evidence, pa.list_(pa.int64()))})
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double, evidence array<long>")
+def without_toxic(docs: DataFrame, index: ExampleIndex, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose score is below ``limit``."""
+    return docs.where(toxicity_column(docs.sparkSession, index)(docs["text"]).getField("score") < limit)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
