@@ -4,9 +4,9 @@ A fingerprint is a sum of vectors, one for each paragraph, in lanes that wrap
 around at a power of two. The order of the paragraphs does not matter, and a
 paragraph can be added to or taken from a fingerprint without the rest of the
 text. Four 64-bit lanes come from a cryptographic hash of the paragraph and tell
-equal multisets apart from unequal ones. 128 16-bit lanes hold a signed count of
-the paragraph's neighbouring word pairs; their cosine estimates how much of their
-wording two documents share.
+equal multisets apart from unequal ones. 256 16-bit lanes hold a signed count of
+the paragraph's different neighbouring word pairs; their cosine estimates how much
+of their wording two documents share.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql.types import DoubleType, StringType
 from shopgrid.llm.tables import prepare
 from shopgrid.llm.words import mix, span_hashes, text_bytes, word_spans
 
-EQUAL_LANES, LIKENESS_LANES = 4, 128
+EQUAL_LANES, LIKENESS_LANES = 4, 256
 #: Longer words, as in scripts without spaces, count as several words of this many bytes.
 WORD_BYTES = 16
 _WIDTH = 8 * EQUAL_LANES + 2 * LIKENESS_LANES
@@ -45,15 +45,17 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _likeness_lanes(texts: pa.Array) -> np.ndarray:
-    """Signed counts of each text's word pairs; a paragraph's first word pairs with its beginning."""
+    """Signed counts of each text's word pairs, each pair once in a paragraph; a paragraph's first word pairs with its beginning."""
     paragraphs = pc.split_pattern(texts, "\n")
     words, before = _words(paragraphs.flatten())
     previous = np.concatenate((np.zeros(1, np.uint64), words[:-1])) if len(words) else words
     previous[before[:-1][np.diff(before) > 0]] = 0
     with np.errstate(over="ignore"):
         pairs = mix(words + previous * np.uint64(0x9E3779B97F4A7C15))
-    ends = before[np.asarray(paragraphs.offsets) - paragraphs.offsets[0].as_py()]
-    owner = np.repeat(np.arange(len(texts)), np.diff(ends))
+        paragraph = np.repeat(np.arange(len(before) - 1), np.diff(before))
+        _, once = np.unique(mix(pairs + paragraph.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)), return_index=True)
+    pairs, paragraph = pairs[once], paragraph[once]
+    owner = np.searchsorted(np.asarray(paragraphs.offsets) - paragraphs.offsets[0].as_py(), paragraph, side="right") - 1
     lane = (pairs % np.uint64(LIKENESS_LANES)).astype(np.int64)
     sign = np.where(pairs >> np.uint64(63), 1.0, -1.0)
     sums = np.bincount(owner * LIKENESS_LANES + lane, sign, len(texts) * LIKENESS_LANES)
