@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from shopgrid.llm.tables import prepare
-from shopgrid.llm.words import mix, span_hashes, text_bytes, word_spans
+from shopgrid.llm.words import mix, span_hashes, text_bytes, text_slices, word_spans
 
 EQUAL_LANES, LIKENESS_LANES = 4, 256
 #: Longer words, as in scripts without spaces, count as several words of this many bytes.
@@ -54,8 +54,8 @@ def _likeness_lanes(texts: pa.Array) -> np.ndarray:
         pairs = mix(words + previous * np.uint64(0x9E3779B97F4A7C15))
         paragraph = np.repeat(np.arange(len(before) - 1), np.diff(before))
         _, once = np.unique(mix(pairs + paragraph.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)), return_index=True)
-    pairs, paragraph = pairs[once], paragraph[once]
-    owner = np.searchsorted(np.asarray(paragraphs.offsets) - paragraphs.offsets[0].as_py(), paragraph, side="right") - 1
+    ends = before[np.asarray(paragraphs.offsets) - paragraphs.offsets[0].as_py()]
+    pairs, owner = pairs[once], np.repeat(np.arange(len(texts)), np.diff(ends))[once]
     lane = (pairs % np.uint64(LIKENESS_LANES)).astype(np.int64)
     sign = np.where(pairs >> np.uint64(63), 1.0, -1.0)
     sums = np.bincount(owner * LIKENESS_LANES + lane, sign, len(texts) * LIKENESS_LANES)
@@ -64,9 +64,11 @@ def _likeness_lanes(texts: pa.Array) -> np.ndarray:
 
 def text_fingerprints(texts: pa.Array) -> pa.Array:
     """The fingerprint of each text as lower-case hex; null and empty texts give zeros."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    likeness = _likeness_lanes(texts)
-    return pa.array([(_equal_lanes(t).astype("<u8").tobytes() + own.tobytes()).hex() for t, own in zip(texts.to_pylist(), likeness)], pa.string())
+    found = []
+    for part in text_slices(pa.RecordBatch.from_arrays([texts], names=["text"])):
+        own = pc.fill_null(part.column("text").cast(pa.large_string()), "")
+        found += [(_equal_lanes(t).astype("<u8").tobytes() + lanes.tobytes()).hex() for t, lanes in zip(own.to_pylist(), _likeness_lanes(own))]
+    return pa.array(found, pa.string())
 
 
 def _lanes(fingerprints: pa.Array) -> tuple[np.ndarray, np.ndarray]:
