@@ -355,6 +355,12 @@ def rule_significance(spark, source_dir):
     return basket_plan.rule_significance(b.pairs(), b.frequent, b.total_orders)
 
 
+def significant_rules(spark, source_dir):
+    """Association rules that rest on enough orders and a significant pair."""
+    b = _basket(spark, source_dir)
+    return basket_plan.significant_rules(b.rules(), basket_plan.rule_significance(b.pairs(), b.frequent, b.total_orders))
+
+
 # ---------------------------------------------------------------- customer features and segments
 
 def rfm(spark, source_dir):
@@ -431,6 +437,14 @@ def pca_2d(spark, source_dir):
     return segments.pca_2d(rfm_log_scaled(spark, source_dir), "customer_id", rfm_plan.SCALED)
 
 
+def product_pca_2d(spark, source_dir):
+    """Products on their first two principal components, with their segment."""
+    places = segments.pca_2d(product_features(spark, source_dir), "product_id", segments.PRODUCT_SCALED)
+    named = product_segments(spark, source_dir).select("product_id", "segment")
+    return places.join(named, "product_id", "left").select(
+        "product_id", "pc1", "pc2", "segment", "explained_variance_ratio_1", "explained_variance_ratio_2")
+
+
 def segment_sizes(spark, source_dir):
     c = customer_segments(spark, source_dir).groupBy("segment").count().withColumn("entity", F.lit("customers"))
     p = product_segments(spark, source_dir).groupBy("segment").count().withColumn("entity", F.lit("products"))
@@ -496,6 +510,11 @@ def stl_decompose(spark, source_dir):
         trends.daily_gap_fill(_daily(spark, source_dir))).checkpoint(eager=True))
 
 
+def category_stl(spark, source_dir):
+    """STL and seasonality strength of every category's daily revenue."""
+    return decomposition.category_stl(category_daily_trends(spark, source_dir))
+
+
 def stl_component_stats(spark, source_dir):
     return decomposition.stl_component_stats(stl_decompose(spark, source_dir))
 

@@ -10,14 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopgrid.functions.joins import bounded_broadcast
 from shopgrid.functions.measures import money_out, ratio2
 from shopgrid.plans.sales import customer_totals
 from shopgrid.plans.star_sql import money_sql, ratio2_sql, with_star
 
 
 def _with_customer(fact: DataFrame, dim_customer: DataFrame, cols: list[str]) -> DataFrame:
-    dims = bounded_broadcast(dim_customer.select("customer_id", *cols))
+    dims = dim_customer.select("customer_id", *cols)
     return customer_totals(fact).join(dims, "customer_id")
 
 

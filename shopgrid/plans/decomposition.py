@@ -20,7 +20,7 @@ from shopgrid.functions.groups import spread_groups
 from shopgrid.functions.measures import safe_div
 from shopgrid.operators.stl import StlParams, stl
 from shopgrid.plans import signals
-from shopgrid.plans.trends import describe
+from shopgrid.plans.trends import daily_gap_fill, describe
 
 def stl_decompose(filled: DataFrame, keys: Sequence[str] = (), column: str = "revenue",
                   period: int = 365) -> DataFrame:
@@ -65,12 +65,28 @@ def seasonality_strength(components: DataFrame, keys: Sequence[str] = ()) -> Dat
     v = components.groupBy(*keys).agg(F.var_samp("seasonal").alias("var_seasonal"),
                                       F.var_samp("resid").alias("var_resid"))
     ratio = safe_div(F.col("var_resid"), F.col("var_seasonal") + F.col("var_resid"))
-    strength = F.greatest(F.lit(0.0), F.lit(1.0) - ratio)
+    strength = F.when(ratio.isNotNull(), F.greatest(F.lit(0.0), F.lit(1.0) - ratio))
     label = F.when(strength >= 0.6, "Strong").when(strength >= 0.3, "Moderate").otherwise("Weak")
     return v.select(*keys, "var_seasonal", "var_resid", strength.alias("seasonality_strength"),
                     F.when(strength.isNotNull(), label).alias("strength_label"))
 
 
+def category_stl(daily: DataFrame) -> DataFrame:
+    """Components and seasonality strength of every category's gap-filled daily revenue.
+
+    ``daily`` has category_id, full_date and revenue. Categories are decomposed
+    apart from each other, each in a task of its own. Series shorter than two
+    years keep their rows without components.
+    """
+    keys = ["category_id"]
+    known = daily.filter(F.col("category_id").isNotNull() & F.col("revenue").isNotNull())
+    filled = daily_gap_fill(known, keys, ["revenue"])
+    parts = stl_decompose(filled, keys).drop("observed")
+    strength = seasonality_strength(parts, keys).select(*keys, "seasonality_strength", "strength_label")
+    return (filled.join(parts, [*keys, "full_date"]).join(strength, keys)
+            .select(*keys, "full_date", "filled", "revenue", "trend", "seasonal", "resid", "seasonality_strength", "strength_label"))
+
+
 def _median_of(cols) -> F.Column:
     """Median of the non-NULL values among a few columns."""
     arr = F.array_sort(F.array_compact(F.array(*cols)))

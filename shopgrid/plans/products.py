@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopgrid.functions.joins import bounded_broadcast
 from shopgrid.functions.measures import money_out, ratio2
 from shopgrid.plans.star_sql import money_sql, ratio2_sql, with_star
 
@@ -27,16 +26,16 @@ def product_totals(fact: DataFrame) -> DataFrame:
 
 
 def product_attributes(dim_product: DataFrame, categories: DataFrame, suppliers: DataFrame) -> DataFrame:
-    cats = bounded_broadcast(categories.select("category_id", "category_name"))
-    sups = bounded_broadcast(suppliers.select("supplier_id", "supplier_name",
-                                              F.col("country").alias("supplier_country")))
+    cats = categories.select("category_id", "category_name")
+    sups = suppliers.select("supplier_id", "supplier_name",
+                                              F.col("country").alias("supplier_country"))
     return (dim_product.select("product_id", "product_name", "category_id", "supplier_id")
             .join(cats, "category_id", "left").join(sups, "supplier_id", "left"))
 
 
 def product_report(fact: DataFrame, dim_product: DataFrame, categories: DataFrame,
                    suppliers: DataFrame) -> DataFrame:
-    attrs = bounded_broadcast(product_attributes(dim_product, categories, suppliers))
+    attrs = product_attributes(dim_product, categories, suppliers)
     t = product_totals(fact).join(attrs, "product_id")
     return t.select("product_id", "product_name", "category_id", "category_name", "supplier_id",
                     "supplier_name", F.col("orders").cast("bigint").alias("orders"), "units_sold",
@@ -61,7 +60,7 @@ def top_products_profit(report: DataFrame, n: int = 20) -> DataFrame:
 
 
 def _with_category(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    return fact.join(bounded_broadcast(dim_product.select("product_id", "category_id", "supplier_id")),
+    return fact.join(dim_product.select("product_id", "category_id", "supplier_id"),
                      "product_id")
 
 
@@ -71,7 +70,7 @@ def category_report(fact: DataFrame, dim_product: DataFrame, categories: DataFra
         F.sum("quantity").cast("bigint").alias("units_sold"),
         F.countDistinct("order_id").alias("orders"),
         F.sum("revenue").alias("r"), F.sum("profit").alias("p"))
-    cats = bounded_broadcast(categories.select("category_id", "category_name"))
+    cats = categories.select("category_id", "category_name")
     return g.join(cats, "category_id", "left").select(
         "category_id", "category_name", F.col("products").cast("bigint"), "units_sold",
         F.col("orders").cast("bigint"), money_out("r").alias("revenue"), money_out("p").alias("profit"),
@@ -80,11 +79,11 @@ def category_report(fact: DataFrame, dim_product: DataFrame, categories: DataFra
 
 def supplier_report(fact: DataFrame, dim_product: DataFrame, suppliers: DataFrame) -> DataFrame:
     per_product = product_totals(fact).join(
-        bounded_broadcast(dim_product.select("product_id", "supplier_id")), "product_id")
+        dim_product.select("product_id", "supplier_id"), "product_id")
     g = per_product.groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("products"), F.sum("units_sold").alias("units_sold"),
         F.sum("r").alias("r"), F.sum("p").alias("p"))
-    sups = bounded_broadcast(suppliers.select("supplier_id", "supplier_name", "country"))
+    sups = suppliers.select("supplier_id", "supplier_name", "country")
     return g.join(sups, "supplier_id", "left").select(
         "supplier_id", "supplier_name", "country", F.col("products").cast("bigint"),
         F.col("units_sold").cast("bigint"), money_out("r").alias("revenue"), money_out("p").alias("profit"))
@@ -95,7 +94,7 @@ def category_year(fact: DataFrame, dim_product: DataFrame, categories: DataFrame
         F.year("order_date").alias("year_number"), "category_id").agg(
         F.sum("revenue").alias("r"), F.sum("profit").alias("p"),
         F.sum("quantity").cast("bigint").alias("units_sold"))
-    cats = bounded_broadcast(categories.select("category_id", "category_name"))
+    cats = categories.select("category_id", "category_name")
     return g.join(cats, "category_id", "left").select(
         "year_number", "category_id", "category_name", money_out("r").alias("revenue"),
         money_out("p").alias("profit"), "units_sold").orderBy("year_number", "category_id")

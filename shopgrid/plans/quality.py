@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopgrid.functions.joins import bounded_broadcast
 from shopgrid.plans.star import Extracts
 from shopgrid.plans.star_sql import with_star
 
@@ -46,12 +45,12 @@ def dq_duplicate_details(order_details: DataFrame) -> DataFrame:
 
 def _orphans(df: DataFrame, col: str, keys: DataFrame) -> DataFrame:
     """Rows whose col is NULL or not among keys."""
-    return df.join(bounded_broadcast(keys.select(col).distinct()), col, "left_anti")
+    return df.join(keys.select(col), col, "left_anti")
 
 
 def dq_report(x: Extracts, fact: DataFrame) -> DataFrame:
     lines = x.lines()
-    orders = x.store_orders.dropDuplicates(["order_id"])
+    orders = x.orders()
     products = x.products.dropDuplicates()
     expected = F.round(F.col("quantity") * F.col("unit_price") * (F.lit(1) - F.col("discount")), 2)
     values = lines.agg(

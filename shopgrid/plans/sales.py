@@ -14,7 +14,6 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopgrid.functions.joins import bounded_broadcast
 from shopgrid.functions.measures import money_out, ratio2, safe_div
 from shopgrid.plans.star_sql import money_sql, ratio2_sql, with_star
 
@@ -120,7 +119,7 @@ def revenue_by_country(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Per customer country; orders of different customers never overlap, so
     per-customer distinct counts add up."""
     per_customer = customer_totals(fact).join(
-        bounded_broadcast(dim_customer.select("customer_id", "country")), "customer_id")
+        dim_customer.select("customer_id", "country"), "customer_id")
     g = per_customer.groupBy("country").agg(
         F.sum("orders").alias("o"), F.count(F.lit(1)).alias("customers"),
         F.sum("r").alias("r"), F.sum("p").alias("p"))
@@ -132,7 +131,7 @@ def revenue_by_country(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 def revenue_by_employee(fact: DataFrame, employees: DataFrame) -> DataFrame:
     g = fact.groupBy("employee_id").agg(F.countDistinct("order_id").alias("o"),
                                         F.sum("revenue").alias("r"), F.sum("profit").alias("p"))
-    emp = bounded_broadcast(employees.select("employee_id", "first_name", "last_name", "department"))
+    emp = employees.select("employee_id", "first_name", "last_name", "department")
     return g.join(emp, "employee_id").select(
         "employee_id", "first_name", "last_name", "department",
         F.col("o").cast("bigint").alias("orders"), money_out("r").alias("revenue"),
@@ -168,7 +167,7 @@ def revenue_cagr(fact: DataFrame) -> DataFrame:
 
 def status_mix(store_orders: DataFrame) -> DataFrame:
     """Share of orders per status; status compared trimmed and lower-cased."""
-    orders = store_orders.dropDuplicates(["order_id"]).select(
+    orders = store_orders.dropDuplicates().select(
         "order_id", F.lower(F.trim("status")).alias("status"))
     g = orders.groupBy("status").agg(F.count(F.lit(1)).alias("orders"))
     total = F.sum("orders").over(Window.partitionBy())
@@ -197,8 +196,8 @@ def kpi_cube(fact: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -
     each, a row is one order, and `count(*)` is the distinct count. The cube
     then expands these reduced rows, never the lines.
     """
-    prod = bounded_broadcast(dim_product.select("product_id", "category_id"))
-    cust = bounded_broadcast(dim_customer.select("customer_id", "country"))
+    prod = dim_product.select("product_id", "category_id")
+    cust = dim_customer.select("customer_id", "country")
     base = (fact.join(prod, "product_id")
             .groupBy("order_id", "customer_id", F.year("order_date").alias("year_number"),
                      F.month("order_date").alias("month_number"), "category_id")
@@ -226,7 +225,7 @@ def kpi_cube(fact: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -
 
 def raw_vs_warehouse(order_details: DataFrame, store_orders: DataFrame, fact: DataFrame) -> DataFrame:
     """Yearly revenue of the raw lines of dated orders against the fact."""
-    orders = (store_orders.dropDuplicates(["order_id"]).filter(F.col("order_date").isNotNull())
+    orders = (store_orders.dropDuplicates().filter(F.col("order_date").isNotNull())
               .select("order_id", F.year("order_date").alias("year_number")))
     lines = order_details.dropDuplicates().select("order_id", "revenue")
     raw = lines.join(orders, "order_id").groupBy("year_number").agg(F.sum("revenue").alias("raw"))

@@ -25,6 +25,9 @@ from shopgrid.plans.rfm import finite_or_zero, standardise
 CUSTOMER_SEGMENTS = ("Loyal High-Value Customers", "Occasional / Low-Value Customers")
 PRODUCT_SEGMENTS = ("High-Value Products", "Low-Performance Products", "High-Margin Products",
                     "High-Selling / Low-Margin Products")
+#: A clustering with a larger share of all rows in one cluster does not tell them apart.
+ONE_CLUSTER_PERCENT = 90.0
+
 PRODUCT_FEATURES = ["units_sold", "orders", "revenue", "cost", "profit", "profit_margin_percent"]
 PRODUCT_SCALED = ["scaled_units_sold", "scaled_orders", "scaled_revenue", "scaled_cost", "scaled_profit",
                   "scaled_profit_margin"]
@@ -252,13 +255,22 @@ def gmm_sweep(vectors: DataFrame, columns: list[str], ks=range(2, 11), seed: int
 
 
 def clustering_comparison(*sweeps: DataFrame) -> DataFrame:
-    """Union of the sweeps with missing columns empty; the best silhouette is marked."""
+    """Union of the sweeps with missing columns empty; exactly one row, the best silhouette, is marked.
+
+    A density clustering that puts nearly all points into one cluster scores
+    high without telling them apart. Rows with a ``largest_cluster_percent``
+    above ``ONE_CLUSTER_PERCENT``, or with fewer than two clusters, are
+    therefore no candidates.
+    """
     out = sweeps[0]
     for s in sweeps[1:]:
         out = out.unionByName(s, allowMissingColumns=True)
-    best = out.orderBy(F.col("silhouette_score").desc_nulls_last(), "model", "k").first()
-    mark = (F.col("model") == F.lit(best["model"])) & (F.col("k") == F.lit(best["k"]))
-    if "eps" in out.columns:
-        mark = mark & F.col("eps").eqNullSafe(F.lit(best["eps"])) & F.col("min_samples").eqNullSafe(
-            F.lit(best["min_samples"]))
-    return out.withColumn("is_best", F.coalesce(mark, F.lit(False)))
+    setting = [c for c in ("model", "k", "eps", "min_samples") if c in out.columns]
+    candidates = out.filter((F.col("clusters") >= 2) & F.col("silhouette_score").isNotNull())
+    if "largest_cluster_percent" in out.columns:
+        candidates = candidates.filter(F.coalesce("largest_cluster_percent", F.lit(0.0)) <= ONE_CLUSTER_PERCENT)
+    best = candidates.orderBy(F.col("silhouette_score").desc(), *setting).first()
+    mark = F.lit(best is not None)
+    for c in setting if best else []:
+        mark = mark & F.col(c).eqNullSafe(F.lit(best[c]))
+    return out.withColumn("is_best", mark)

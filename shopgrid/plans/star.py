@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopgrid.functions.joins import bounded_broadcast
 from shopgrid.operators.merge import merge_dimension, one_row_per_key
 from shopgrid.sources.extracts import read_raw
 
@@ -54,8 +53,13 @@ class Extracts:
         return cls(**{n: read_raw(spark, source_dir, n) for n in names})
 
     def orders(self) -> DataFrame:
-        """Orders with repeated copies removed (copies agree on order_id)."""
-        return self.store_orders.dropDuplicates(["order_id"])
+        """Orders with repeated copies removed.
+
+        Copies are equal in all columns. Comparing whole rows keeps the shuffle
+        of a later join on order_id apart, so that adaptive execution can split
+        an order that has very many lines.
+        """
+        return self.store_orders.dropDuplicates()
 
     def lines(self) -> DataFrame:
         """Order lines with identical repeated rows removed.
@@ -99,8 +103,8 @@ def merge_dim_customer(x: Extracts, existing: DataFrame | None = None) -> DataFr
 
 def resolvable_products(x: Extracts) -> DataFrame:
     """Products whose category and supplier both exist."""
-    cats = bounded_broadcast(x.categories.select("category_id").distinct())
-    sups = bounded_broadcast(x.suppliers.select("supplier_id").distinct())
+    cats = x.categories.select("category_id")
+    sups = x.suppliers.select("supplier_id")
     return (x.products
             .join(cats, "category_id", "left_semi")
             .join(sups, "supplier_id", "left_semi"))
@@ -144,23 +148,23 @@ def valid_orders(x: Extracts, customer_ids: DataFrame | None = None) -> DataFram
     """Orders with a date, a known customer (extract or update) and a known employee."""
     if customer_ids is None:
         customer_ids = (x.customers.select("customer_id")
-                        .unionByName(x.customer_updates.select("customer_id")).distinct())
-    employees = bounded_broadcast(x.employees.select("employee_id").distinct())
+                        .unionByName(x.customer_updates.select("customer_id")))
+    employees = x.employees.select("employee_id")
     return (x.orders()
             .filter(F.col("order_date").isNotNull())
             .join(employees, "employee_id", "left_semi")
-            .join(bounded_broadcast(customer_ids), "customer_id", "left_semi"))
+            .join(customer_ids, "customer_id", "left_semi"))
 
 
 def build_fact_sales(x: Extracts, orders: DataFrame | None = None) -> DataFrame:
     """Sales fact at order-line grain; lines without a valid order or product are dropped.
 
-    Products are a fixed-size dimension and are broadcast, so the hot product
-    never lands in one shuffle partition; lines meet orders in one hash join on
-    order_id.
+    Adaptive execution broadcasts the products while their measured size allows
+    it, and splits the shuffle partitions of products and orders with very many
+    lines otherwise.
     """
     orders = valid_orders(x) if orders is None else orders
-    products = bounded_broadcast(resolvable_products(x).select("product_id", F.col("cost").alias("unit_cost")))
+    products = resolvable_products(x).select("product_id", F.col("cost").alias("unit_cost"))
     o = orders.select("order_id", "customer_id", "employee_id",
                       F.to_date("order_date").alias("order_date"),
                       F.col("status").alias("order_status"))

@@ -138,8 +138,7 @@ def key_metrics(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def category_daily_totals(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Per (category, day with lines of that category): distinct orders and revenue."""
-    from shopgrid.functions.joins import bounded_broadcast
-    prod = bounded_broadcast(dim_product.select("product_id", "category_id"))
+    prod = dim_product.select("product_id", "category_id")
     return (fact.join(prod, "product_id")
             .groupBy("category_id", F.col("order_date").alias("full_date"))
             .agg(F.countDistinct("order_id").cast("bigint").alias("orders"),

@@ -116,12 +116,12 @@ class Warehouse:
 def write_fact(fact: DataFrame, path: str) -> None:
     """Write the fact partitioned by year and month of order_date.
 
-    Rows are first range-partitioned on (order_date, order_id): tasks stay
-    even in size, and each covers a short run of days, so it writes into one
+    Rows are first range-partitioned on date, order and line: tasks stay even
+    in size, also when one order has most lines, and each covers a short run of days, so it writes into one
     or two month folders instead of every task writing a small file into
     every month.
     """
-    (fact.repartitionByRange("order_date", "order_id")
+    (fact.repartitionByRange("order_date", "order_id", "order_detail_id")
      .withColumn("order_year", F.year("order_date"))
      .withColumn("order_month", F.month("order_date"))
      .write.mode("errorifexists").partitionBy("order_year", "order_month").parquet(path))

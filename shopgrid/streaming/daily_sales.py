@@ -24,7 +24,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopgrid.functions.joins import bounded_broadcast
 from shopgrid.functions.measures import money_out
 from shopgrid.session import path_exists
 from shopgrid.sources.schemas import ALL_SCHEMAS
@@ -75,9 +74,9 @@ class DailySalesStream:
                  employee_ids: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.products = bounded_broadcast(products.select("product_id", F.col("cost").alias("unit_cost")))
+        self.products = products.select("product_id", F.col("cost").alias("unit_cost"))
         self.customer_ids = customer_ids.select("customer_id").distinct()
-        self.employee_ids = bounded_broadcast(employee_ids.select("employee_id").distinct())
+        self.employee_ids = employee_ids.select("employee_id").distinct()
 
     @property
     def lines_dir(self):

@@ -16,7 +16,7 @@ def _copy_source(src: str) -> str:
     dst = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in os.listdir(src):
         if name.endswith(".parquet"):
-            shutil.copy(os.path.join(src, name), os.path.join(dst, name))
+            shutil.copyfile(os.path.join(src, name), os.path.join(dst, name))
     return dst
 
 
