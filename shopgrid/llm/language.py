@@ -190,7 +190,10 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     of their texts; repeated texts count once.
     """
     prepare(docs.sparkSession)
-    rows = (docs.where("lang is not null and length(text) > 0").select("lang", "text", F.xxhash64("text").alias("key"))
+    texts = docs.where("lang is not null and length(text) > 0").select("lang", "text", F.xxhash64("text").alias("key"))
+    # a share of the hashes that holds about four times what is needed, so that a large language is not ranked in one task
+    share = texts.groupBy("lang").agg((4 * PASSAGES / F.approx_count_distinct("key")).alias("share"))
+    rows = (texts.join(share, "lang").where(F.pmod("key", F.lit(1 << 20)) < F.col("share") * (1 << 20)).select("lang", "text", "key")
             .mapInArrow(_passages, "lang string, key long, passage string"))
     order = Window.partitionBy("lang").orderBy("key", "passage")
     found = rows.withColumn("n", F.dense_rank().over(order)).where(F.col("n") <= PASSAGES).select("lang", "key", "passage").distinct()
