@@ -42,13 +42,12 @@ class StlParams:
         return (2, 15) if self.robust else (5, 0)
 
 
-def _est(y, rw, xs, nleft, width, span, deg):
-    """Local fit at positions xs (1-based) over windows [nleft, nleft+width-1].
+def _fit_weights(n, rw, xs, nleft, width, span, deg):
+    """Weights of a series' values in the local fits at positions xs (1-based) over windows [nleft, nleft+width-1].
 
-    y and rw have shape (m, n); xs and nleft shape (P,). Returns (m, P) values
-    and a mask of fits that had positive total weight.
+    rw has shape (m, n); xs and nleft shape (P,). Returns the weights, the
+    values' indices, and a mask of fits that had positive total weight.
     """
-    n = y.shape[-1]
     idx = nleft[:, None] + np.arange(width)[None, :]
     nright = nleft + width - 1
     h = np.maximum(xs - nleft, nright - xs).astype(float)
@@ -69,22 +68,38 @@ def _est(y, rw, xs, nleft, width, span, deg):
         use = (h[None] > 0) & (np.sqrt(c) > 0.001 * (n - 1))
         b = np.where(use, (xs[None] - mean) / np.where(c > 0, c, 1.0), 0.0)
         w = w * (b[..., None] * dev + 1.0)
-    return (w * y[:, idx - 1]).sum(-1), ok
+    return w, idx - 1, ok
 
 
-def _smooth(y, span, deg, rw):
-    """Loess at every position 1..n of each row of y (sliding windows of `span` points)."""
-    n = y.shape[-1]
+def _est(y, rw, xs, nleft, width, span, deg):
+    """Local fits (m, P) of the rows of y, and a mask of those that had positive total weight."""
+    w, idx, ok = _fit_weights(y.shape[-1], rw, xs, nleft, width, span, deg)
+    return (w * y[:, idx]).sum(-1), ok
+
+
+def _windows(n, span):
+    """Positions 1..n with the first place and the width of their sliding windows of `span` points."""
     xs = np.arange(1, n + 1, dtype=float)
     if span >= n:
         nleft, width = np.ones(n, dtype=int), n
     else:
         nsh = (span + 1) // 2
         nleft, width = np.clip(np.arange(1, n + 1) - nsh + 1, 1, n - span + 1), span
-    fit, ok = _est(y, rw, xs, nleft, width, span, deg)
+    return xs, nleft, width
+
+
+def _smooth(y, span, deg, rw):
+    """Loess at every position of each row of y."""
+    fit, ok = _est(y, rw, *_windows(y.shape[-1], span), span, deg)
     return np.where(ok, fit, y)
 
 
+def _smoother(n, span, deg, rw=None):
+    """Loess of series of n values as a function; its weights are computed once."""
+    w, idx, ok = _fit_weights(n, None if rw is None else rw[None, :], *_windows(n, span), span, deg)
+    return lambda y: np.where(ok[0], np.einsum("pw,pw->p", w[0], y[idx]), y)
+
+
 def _cycle_subseries(y, rw, period, ns, deg):
     """Smooth each cycle-subseries and extend it by one point at both ends (length n + 2·period)."""
     n = y.shape[0]
@@ -122,14 +137,15 @@ def stl(values, params: StlParams):
     trend = np.zeros(n)
     season = np.zeros(n)
     rw = None
+    smooth_low = _smoother(n, nl, params.low_pass_deg)
     for k in range(outer + 1):
+        smooth_trend = _smoother(n, nt, params.trend_deg, rw)
         for _ in range(inner):
             c = _cycle_subseries(y - trend, rw, period, ns, params.seasonal_deg)
             low = _moving_average(_moving_average(_moving_average(c, period), period), 3)
-            low = _smooth(low[None, :], nl, params.low_pass_deg, None)[0]
+            low = smooth_low(low)
             season = c[period:period + n] - low
-            trend = _smooth((y - season)[None, :], nt, params.trend_deg,
-                            rw[None, :] if rw is not None else None)[0]
+            trend = smooth_trend(y - season)
         if k == outer:
             break
         r = np.abs(y - trend - season)

@@ -64,11 +64,15 @@ def stl_component_stats(components: DataFrame, keys: Sequence[str] = ()) -> Data
 def seasonality_strength(components: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     v = components.groupBy(*keys).agg(F.var_samp("seasonal").alias("var_seasonal"),
                                       F.var_samp("resid").alias("var_resid"))
-    ratio = safe_div(F.col("var_resid"), F.col("var_seasonal") + F.col("var_resid"))
+    return v.select(*keys, "var_seasonal", "var_resid", *strength_columns(F.col("var_seasonal"), F.col("var_resid")))
+
+
+def strength_columns(var_seasonal: F.Column, var_resid: F.Column) -> list[F.Column]:
+    """seasonality_strength and strength_label of a series, NULL for one that does not vary."""
+    ratio = safe_div(var_resid, var_seasonal + var_resid)
     strength = F.when(ratio.isNotNull(), F.greatest(F.lit(0.0), F.lit(1.0) - ratio))
     label = F.when(strength >= 0.6, "Strong").when(strength >= 0.3, "Moderate").otherwise("Weak")
-    return v.select(*keys, "var_seasonal", "var_resid", strength.alias("seasonality_strength"),
-                    F.when(strength.isNotNull(), label).alias("strength_label"))
+    return [strength.alias("seasonality_strength"), F.when(strength.isNotNull(), label).alias("strength_label")]
 
 
 def category_stl(daily: DataFrame) -> DataFrame:
@@ -82,8 +86,9 @@ def category_stl(daily: DataFrame) -> DataFrame:
     known = daily.filter(F.col("category_id").isNotNull() & F.col("revenue").isNotNull())
     filled = daily_gap_fill(known, keys, ["revenue"])
     parts = stl_decompose(filled, keys).drop("observed")
-    strength = seasonality_strength(parts, keys).select(*keys, "seasonality_strength", "strength_label")
-    return (filled.join(parts, [*keys, "full_date"]).join(strength, keys)
+    series = Window.partitionBy(*keys)  # a window, so that the decomposition runs once
+    spread = [F.var_samp(c).over(series) for c in ("seasonal", "resid")]
+    return (filled.join(parts, [*keys, "full_date"]).select("*", *strength_columns(*spread))
             .select(*keys, "full_date", "filled", "revenue", "trend", "seasonal", "resid", "seasonality_strength", "strength_label"))
 
 
