@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from shopgrid.llm.tables import saved
 
-#: Distinct sites from which a line is boilerplate, and the characters below which a line is too short to tell.
-SITES, LINE_CHARS = 3, 20
+#: Distinct sites from which a line is boilerplate.
+SITES = 3
 #: Least share of a line's documents that differ in their other lines.
 DIFFERING = 0.5
 #: Size of the sketches as a power of two, and a margin of three standard errors around the thresholds.
@@ -23,7 +23,7 @@ SKETCH_POWER, MARGIN = 12, 0.05
 
 
 def _line_keys(text: str) -> Column:
-    lines = F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: F.length(line) >= LINE_CHARS)
+    lines = F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
     return F.transform(lines, lambda line: F.xxhash64(line))
 
 

@@ -31,6 +31,13 @@ def test_very_common_lines_and_exact_counts_at_the_threshold(spark):
         assert any(f"on {k} diff" in t for t in texts) == (n < 3)
 
 
+def test_short_lines_count_too(spark):
+    rng = random.Random(7)
+    rows = [(i, f"{sentence(rng, 8)}\n\nShare\n{sentence(rng, 8)}", f"site{i % 4}") for i in range(12)]
+    found = remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {i: t.replace("\nShare", "") for i, t, _ in rows}
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = remove_boilerplate(odd_docs)
     assert found.columns == odd_docs.columns
