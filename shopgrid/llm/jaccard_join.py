@@ -213,8 +213,9 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int =
     """Group documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
 
     ``docs`` needs doc_id and text. Returns one row per row of ``docs``: doc_id,
-    text_key (a hash of the text), n_shingles, and component_id, the smallest
-    doc_id that links reach. Null texts and texts without words have no shingles
+    text_key (a hash of the text), n_shingles, component_id, the smallest doc_id
+    that links reach, and root, which only rows of one group share, also where
+    doc_ids are null or repeated; it is null for rows without shingles. Null texts and texts without words have no shingles
     and stay alone. Rows with the same doc_id and different texts count as
     different documents. Other columns are not read. An empty table gives an
     empty result. Rows without doc_id keep a null doc_id, and a group of such
@@ -245,7 +246,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int =
     member = saved(member, "members")
     lowest = member.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (member.withColumn("root", F.when(F.col("n_shingles") > 0, F.col("root"))).join(lowest, "root", "left")
-            .select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "root"))
 
 
 def _tile_links(docs: DataFrame, sets: DataFrame, candidates: DataFrame, width: int, percent: int) -> DataFrame:
@@ -276,7 +277,7 @@ def without_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int
     """
     groups = near_duplicate_groups(docs, threshold, width)
     alone = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "text_key"))
-    first = groups.groupBy("component_id", alone).agg(
+    first = groups.groupBy("root", alone).agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first"), F.count("*").alias("__rows"))
     first = saved(first.select(F.col("first.doc_id").alias("__doc"), F.col("first.text_key").alias("__key"), "__rows"), "first")
     kept = docs.withColumn("__own", F.xxhash64("text")).join(first, F.col("doc_id").eqNullSafe(F.col("__doc")) & (F.col("__own") == F.col("__key")))

@@ -48,6 +48,15 @@ def test_groups_match_brute_force(spark, monkeypatch):
     assert kept == set(want.values())
 
 
+def test_unrelated_texts_stay_without_ids_and_under_one_id(spark):
+    rng = random.Random(3)
+    texts = [sentence(rng, 30) for _ in range(12)]
+    rows = [(None if i < 6 else 7, t) for i, t in enumerate(texts)] + [(None, texts[0]), (8, texts[1])]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+    assert {r.doc_id for r in kept if r.text == texts[1]} == {8}
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = [(r.doc_id, r.n_shingles > 0, r.component_id) for r in near_duplicate_groups(odd_docs).collect()]
     assert sorted(found, key=str) == sorted([
