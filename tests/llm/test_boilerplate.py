@@ -38,6 +38,20 @@ def test_short_lines_count_too(spark):
     assert {r.doc_id: r.text for r in found.collect()} == {i: t.replace("\nShare", "") for i, t, _ in rows}
 
 
+def test_copies_do_not_outvote_unlike_documents(spark):
+    rng = random.Random(8)
+    page = f"{sentence(rng, 10)}\n{NOTICE}\n{sentence(rng, 10)}"
+    rows = [(i, f"{sentence(rng, 10)}\n{NOTICE}", f"site{i % 5}") for i in range(9)]
+    rows += [(100 + i, page, f"site{i % 7}") for i in range(40)]
+    lines = [sentence(rng, 12) for _ in range(20)]
+    for i in range(40):  # copies with one edited word each share no boilerplate
+        own = [*lines]
+        own[i % 20] = own[i % 20].rsplit(" ", 1)[0] + f" edit{i}"
+        rows.append((200 + i, "\n".join(own), f"site{i % 7}"))
+    found = remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {i: t.replace(f"\n{NOTICE}", "") for i, t, _ in rows}
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = remove_boilerplate(odd_docs)
     assert found.columns == odd_docs.columns
