@@ -52,6 +52,18 @@ def test_copies_do_not_outvote_unlike_documents(spark):
     assert {r.doc_id: r.text for r in found.collect()} == {i: t.replace(f"\n{NOTICE}", "") for i, t, _ in rows}
 
 
+def test_blocks_of_boilerplate_go_whole(spark):
+    rng, rows, want = random.Random(9), [], {}
+    for group in range(12):
+        block = [sentence(rng, 8) for _ in range(4)]
+        for i in range(group * 10, group * 10 + 10):
+            own = [sentence(rng, 8) for _ in range(3)]
+            rows.append((i, "\n".join(own + block), f"site{i % 5}"))
+            want[i] = "\n".join(own)
+    found = remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in found.collect()} == want
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = remove_boilerplate(odd_docs)
     assert found.columns == odd_docs.columns
