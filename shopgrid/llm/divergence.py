@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,11 +28,13 @@ from shopgrid.llm.words import LOWER, NOT_LETTERS, text_bytes, text_slices, word
 
 #: A term belongs to a language's vocabulary if this many of its documents have it.
 LEAST_DOCUMENTS = 3
-#: Shares are counted in billionths; reports list this many terms of a source.
-WHOLE, TOP_TERMS = 1_000_000_000, 200
+#: Reports list this many terms of a source.
+TOP_TERMS = 200
 #: Terms in one transducer. A larger vocabulary is cut into several, each with its own pass over the documents of its languages.
 TERMS_AT_ONCE = 2_000_000
-#: Sources are compared over blocks of terms with at most this many shares.
+#: Counts that a task gathers before it hands them on.
+HELD = 1_000_000
+#: Sources are compared over blocks of this many terms, and over at most this many shares at a time.
 BLOCK_TERMS, BLOCK_SHARES = 4096, 1 << 22
 
 _TERM = re.compile(rb"[a-z\x80-\xff]+")
@@ -110,15 +113,22 @@ class Transducer:
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(lang, term, docs): in how many of the documents read together a term occurs."""
+    counts: dict[str, Counter] = {}
+
+    def flush() -> Iterator[pa.RecordBatch]:
+        for lang, terms in counts.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(terms), pa.string()), pa.array(list(terms), pa.binary()).cast(pa.string()), pa.array(list(terms.values()), pa.int64())],
+                names=["lang", "term", "docs"])
+        counts.clear()
+
     for batch in batches:
         for part in text_slices(batch):
-            counts: dict[str, Counter] = {}
             for lang, text in zip(part.column("lang").to_pylist(), part.column("text").cast(pa.binary())):
                 counts.setdefault(lang, Counter()).update(set(_TERM.findall((text.as_py() or b"").lower())))
-            for lang, terms in counts.items():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(terms), pa.string()), pa.array(list(terms), pa.binary()).cast(pa.string()), pa.array(list(terms.values()), pa.int64())],
-                    names=["lang", "term", "docs"])
+            if sum(map(len, counts.values())) > HELD:
+                yield from flush()
+    yield from flush()
 
 
 def vocabulary(docs: DataFrame) -> DataFrame:
@@ -137,25 +147,34 @@ def _count_with(transducer: Broadcast, first: int) -> Callable[[Iterator[pa.Reco
     """A function that counts the transducer's terms in texts, by language, source and place."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, entries = transducer.value, {}
+        terms = transducer.value
+        groups: dict[tuple[str, str], int] = {}
+        entries: list[tuple[int, int]] = []
+        keys, counts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+
+        def flush() -> pa.RecordBatch:
+            names = list(groups)
+            langs, sources = (pa.array([name[k] for name in names], pa.string()).take(pa.array(keys // TERMS_AT_ONCE)) for k in (0, 1))
+            return pa.RecordBatch.from_arrays([langs, sources, pa.array(keys % TERMS_AT_ONCE + first), pa.array(counts)], names=["lang", "source", "place", "n"])
+
         for batch in batches:
             for part in text_slices(batch):
                 raw, at = text_bytes(part.column("text"))
                 starts, lengths, before = word_spans(raw, at, NOT_LETTERS)
-                groups: dict[tuple[str, str], int] = {}
                 group = np.array([groups.setdefault(pair, len(groups)) for pair in zip(part.column("lang").to_pylist(), part.column("source").to_pylist())])
-                for lang, _ in groups:
-                    if lang not in entries:
-                        entries[lang] = terms.enter(lang.encode() + b"\0")
-                state, place = np.array([entries[lang] for lang, _ in groups]).T
+                entries += [terms.enter(lang.encode() + b"\0") for lang, _ in list(groups)[len(entries):]]
+                state, place = np.array(entries).T
                 owner = np.repeat(group, np.diff(before))
                 places = terms.places(raw, starts, lengths, state[owner], place[owner])
                 known = places >= 0
-                width = int(places.max(initial=0)) + 1
-                found, counts = np.unique(owner[known] * width + places[known], return_counts=True)
-                names = list(groups)
-                langs, sources = (pa.array([name[k] for name in names], pa.string()).take(pa.array(found // width)) for k in (0, 1))
-                yield pa.RecordBatch.from_arrays([langs, sources, pa.array(found % width + first), pa.array(counts, pa.int64())], names=["lang", "source", "place", "n"])
+                found, n = np.unique(owner[known] * TERMS_AT_ONCE + places[known], return_counts=True)
+                keys, to = np.unique(np.concatenate((keys, found)), return_inverse=True)
+                counts = np.bincount(to, np.concatenate((counts, n)), len(keys)).astype(np.int64)
+                if len(keys) > HELD:
+                    yield flush()
+                    keys, counts = keys[:0], counts[:0]
+        if len(keys):
+            yield flush()
 
     return run
 
@@ -182,21 +201,44 @@ def term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return total
 
 
-def share(n: str, total: str, size: str) -> F.Column:
-    """The smoothed share of a term in billionths, at least 1, in exact arithmetic."""
-    return F.expr(f"1 + ({WHOLE}BD * ({n} + 1)) div ({total} + {size})")
+def shares(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Smoothed shares in billionths, at least 1. The division goes three digits at a time, so that large counts stay exact."""
+    rest, share = counts + 1, 0
+    for _ in range(3):
+        digits, rest = np.divmod(rest * 1000, totals)
+        share = share * 1000 + digits
+    return share + 1
+
 
+def _compared(rows: pa.Table) -> pa.Table:
+    """Part ``pair``: sums over a block's terms for all pairs of sources. Part ``term``: each source's most typical terms of the block.
 
-def _block_divergence(rows: pd.DataFrame) -> pd.DataFrame:
-    """Sums over a block's terms for all pairs of sources; rows with place -1 hold a source's share for terms that it lacks."""
-    lacking = rows[rows.place < 0].sort_values("source")
-    held = rows[rows.place >= 0]
-    terms, column = np.unique(held.place, return_inverse=True)
-    table = np.repeat(lacking.p.to_numpy()[:, None], len(terms), axis=1)
-    table[pd.Index(lacking.source).get_indexer(held.source), column] = held.p
-    value = np.stack([((own - table) ** 2 // table).sum(axis=1) for own in table])
-    names = lacking.source.to_numpy()
-    return pd.DataFrame({"lang": rows.lang.iloc[0], "source": np.repeat(names, len(names)), "item": np.tile(names, len(names)), "value": value.ravel()})
+    Rows with place -1 name all sources of the language with the number of
+    terms in their texts, and the size of the vocabulary.
+    """
+    whole = rows.filter(pc.less(rows["place"], 0))
+    held = rows.filter(pc.greater_equal(rows["place"], 0))
+    names = whole["source"].combine_chunks()
+    totals, size = whole["n"].to_numpy(), whole["size"][0].as_py()
+    row, (places, column) = pc.index_in(held["source"], names).to_numpy(), np.unique(held["place"].to_numpy(), return_inverse=True)
+    table = np.zeros((len(names), len(places)), dtype=np.int64)
+    table[row, column] = held["n"].to_numpy()
+    common = shares(table.sum(axis=0), np.int64(totals.sum() + size))
+    used = table > 0
+    table = shares(table, (totals + size)[:, None])
+    pairs = np.zeros((len(names), len(names)), dtype=np.int64)
+    width = max(1, BLOCK_SHARES // len(names))
+    for at in range(0, len(places), width):
+        part = table[:, at:at + width]
+        pairs += np.stack([((own - part) ** 2 // part).sum(axis=1) for own in part])
+    value = np.where(used & (table > common), (table - common) ** 2 // common, -1)
+    best = np.argsort(-value, axis=1, kind="stable")[:, :TOP_TERMS]
+    source, value = np.repeat(np.arange(len(names)), best.shape[1]), np.take_along_axis(value, best, axis=1).ravel()
+    top, every = value >= 0, np.arange(len(names))
+    source = np.concatenate((np.repeat(every, len(names)), source[top]))
+    item = pa.concat_arrays([names.take(pa.array(np.tile(every, len(names)))), pa.nulls(int(top.sum()), pa.string())])
+    place = np.concatenate((np.full(pairs.size, -1), places[best.ravel()[top]]))
+    return pa.table({"lang": pa.repeat(rows["lang"][0], len(source)), "source": names.take(pa.array(source)), "item": item, "place": place, "value": np.concatenate((pairs.ravel(), value[top]))})
 
 
 def source_divergence(docs: DataFrame) -> DataFrame:
@@ -217,39 +259,30 @@ def source_divergence(docs: DataFrame) -> DataFrame:
     terms = vocabulary(docs)
     counts = term_counts(docs, terms)
     sizes = terms.groupBy("lang").agg(F.count("*").alias("size"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = saved(
-        docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(sizes, "lang", "left")
-        .select("lang", "source", F.coalesce("total", F.lit(0)).alias("total"), F.coalesce("size", F.lit(0)).alias("size")), "groups")
-    shares = counts.join(groups, ["lang", "source"]).select("lang", "source", "place", share("n", "total", "size").alias("p"))
-    return pairs_of_sources(groups, shares, terms).unionByName(typical_terms(counts, shares, terms, sizes))
-
-
-def pairs_of_sources(groups: DataFrame, shares: DataFrame, terms: DataFrame) -> DataFrame:
-    """Part ``pair``: sources meet over blocks of terms, whose sums are then added."""
-    width = groups.groupBy("lang").agg(F.greatest(F.lit(1), F.least(F.lit(BLOCK_TERMS), F.floor(BLOCK_SHARES / F.count("*")))).alias("width"))
-    block = F.floor(F.col("place") / F.col("width")).alias("block")
-    blocks = terms.join(width, "lang").select("lang", block).distinct()
-    lacking = groups.where("size > 0").withColumn("n", F.lit(0)).join(blocks, "lang").select(
-        "lang", "block", "source", F.lit(-1).cast("long").alias("place"), share("n", "total", "size").alias("p"))
-    held = shares.join(width, "lang").select("lang", block, "source", "place", "p")
-    sums = held.union(lacking).groupBy("lang", "block").applyInPandas(_block_divergence, "lang string, source string, item string, value long")
-    sums = sums.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("n"))
+    groups = saved(docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").select("lang", "source", F.coalesce("n", F.lit(0)).alias("n")), "groups")
+    block = F.floor(F.col("place") / BLOCK_TERMS).alias("block")
+    whole = groups.join(sizes, "lang").join(terms.select("lang", block).distinct(), "lang").select(
+        "lang", "block", "source", F.lit(-1).cast("long").alias("place"), "n", "size")
+    held = counts.select("lang", block, "source", "place", "n", F.lit(0).cast("long").alias("size"))
+    found = saved(held.union(whole).groupBy("lang", "block").applyInArrow(_compared, "lang string, source string, item string, place long, value long"), "compared")
+    return pairs_of_sources(groups, found.where("place < 0")).unionByName(typical_terms(found.where("place >= 0"), terms))
+
+
+def pairs_of_sources(groups: DataFrame, found: DataFrame) -> DataFrame:
+    """Part ``pair``: the blocks' sums are added; sources of a language without a vocabulary are equal."""
+    sums = found.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
     others = groups.select("lang", "source").join(groups.select("lang", F.col("source").alias("item")), "lang").where("source <> item")
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     return (others.join(sums, ["lang", "source", "item"], "left").withColumn("value", F.coalesce("value", F.lit(0)))
             .select("lang", "source", F.lit("pair").alias("part"), "item", "value", F.row_number().over(order).alias("rank")))
 
 
-def typical_terms(counts: DataFrame, shares: DataFrame, terms: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Part ``term``: the terms that set a source apart from its language, ties in the terms' order."""
-    whole = counts.groupBy("lang", "place").agg(F.sum("n").alias("n"))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    whole = whole.join(totals.join(sizes, "lang"), "lang").select("lang", "place", share("n", "total", "size").alias("q"))
-    higher = shares.join(whole, ["lang", "place"]).where("p > q").withColumn("value", F.expr("((p - q) * (p - q)) div q"))
+def typical_terms(found: DataFrame, terms: DataFrame) -> DataFrame:
+    """Part ``term``: the best of all blocks, ties in the terms' order."""
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "place")
-    top = higher.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP_TERMS)
-    return top.join(terms.select("place", F.col("term").alias("item")), "place").select("lang", "source", F.lit("term").alias("part"), "item", "value", "rank")
+    top = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP_TERMS)
+    return top.drop("item").join(terms.select("place", F.col("term").alias("item")), "place").select("lang", "source", F.lit("term").alias("part"), "item", "value", "rank")
 
 
 def documents_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
