@@ -1,9 +1,11 @@
 """Runnable jobs: each takes (spark, source_dir) and returns its result DataFrame.
 
 `source_dir` holds the raw shop extracts as parquet (one `<name>.parquet`
-per table). Jobs that report on the warehouse read the star published from
-that source in this session (built once, below the session's checkpoint dir);
-jobs that load the warehouse write their tables there too.
+per table). Each source has a lasting warehouse below the session's checkpoint
+dir. Jobs that load it merge into what is there; jobs that report on it read the
+published tables, and load first when the extracts have changed. Marts,
+features, segments and basket tables are written beside the warehouse tables
+once, and read from there.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopgrid.operators.trees import TreeEnsemble
 from shopgrid.plans import (approx, customers, decomposition, density, forecast, incremental, isolation,
-                            products, quality, sales, segments, signals, star, trends, warehouse)
+                            products, quality, recommendations, retention, sales, segments, signals, star, trends, warehouse)
 from shopgrid.plans import baskets as basket_plan
 from shopgrid.plans import rfm as rfm_plan
 from shopgrid.session import checkpoint_dir
@@ -30,13 +32,16 @@ def _x(spark: SparkSession, source_dir: str) -> star.Extracts:
 # ---------------------------------------------------------------- load
 
 def staging_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    wdir = warehouse.default_warehouse_dir(spark, source_dir) + "/load-" + warehouse.new_run_id()
-    return warehouse.staging_load(spark, source_dir, wdir)
+    return warehouse.staging_load(spark, source_dir, warehouse.default_warehouse_dir(spark, source_dir))
 
 
 def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    wdir = warehouse.default_warehouse_dir(spark, source_dir) + "/load-" + warehouse.new_run_id()
-    return warehouse.warehouse_load(spark, source_dir, wdir)
+    return warehouse.warehouse_load(spark, source_dir, warehouse.default_warehouse_dir(spark, source_dir))
+
+
+def warehouse_column_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, NULLs and distinct values of every warehouse column, as joins are planned with."""
+    return warehouse.column_stats(_wh(spark, source_dir))
 
 
 def merge_dim_category(spark, source_dir):
@@ -67,6 +72,11 @@ def build_fact_sales(spark, source_dir):
     return _wh(spark, source_dir).fact
 
 
+def rejected_lines(spark, source_dir):
+    """Quarantined order lines: those that the fact leaves out, with all reasons."""
+    return _wh(spark, source_dir).rejected
+
+
 # ---------------------------------------------------------------- quality
 
 def dq_row_counts(spark, source_dir):
@@ -93,7 +103,8 @@ def raw_vs_warehouse(spark, source_dir):
 # ---------------------------------------------------------------- sales
 
 def sales_daily(spark, source_dir):
-    return sales.sales_daily(_wh(spark, source_dir).fact)
+    wh = _wh(spark, source_dir)
+    return wh.derived("sales_daily", lambda: sales.sales_daily(wh.fact))
 
 
 def daily_sales(spark, source_dir):
@@ -155,7 +166,7 @@ def peak_share(spark, source_dir):
 
 def customer_performance(spark, source_dir):
     wh = _wh(spark, source_dir)
-    return customers.customer_performance(wh.fact, wh.dim("dim_customer"))
+    return wh.derived("customer_performance", lambda: customers.customer_performance(wh.fact, wh.dim("dim_customer")))
 
 
 def customer_report(spark, source_dir):
@@ -182,6 +193,11 @@ def order_frequency(spark, source_dir):
     return customers.order_frequency(_wh(spark, source_dir).fact)
 
 
+def cohort_retention(spark, source_dir):
+    """How many customers of each first-purchase month buy again in every later month, and for how much."""
+    return retention.cohort_retention(_wh(spark, source_dir).fact)
+
+
 def rfm_base(spark, source_dir):
     wh = _wh(spark, source_dir)
     return customers.rfm_base(wh.fact, wh.dim("dim_customer"))
@@ -191,8 +207,8 @@ def rfm_base(spark, source_dir):
 
 def product_report(spark, source_dir):
     wh = _wh(spark, source_dir)
-    return products.product_report(wh.fact, wh.dim("dim_product"), wh.dim("dim_category"),
-                                   wh.dim("dim_supplier"))
+    return wh.derived("product_performance", lambda: products.product_report(
+        wh.fact, wh.dim("dim_product"), wh.dim("dim_category"), wh.dim("dim_supplier")))
 
 
 def top_products_revenue(spark, source_dir):
@@ -221,7 +237,7 @@ def category_year(spark, source_dir):
 # ---------------------------------------------------------------- daily series
 
 def _daily(spark, source_dir):
-    return sales.sales_daily(_wh(spark, source_dir).fact)
+    return sales_daily(spark, source_dir)
 
 
 def rolling_mean_30_partial(spark, source_dir):
@@ -325,25 +341,23 @@ def product_pairs(spark, source_dir):
 
 
 def pair_metrics(spark, source_dir):
-    return _basket(spark, source_dir).metrics()
+    return _wh(spark, source_dir).derived("pair_metrics", lambda: _basket(spark, source_dir).metrics())
 
 
 def association_rules(spark, source_dir):
-    return _basket(spark, source_dir).rules()
+    return _wh(spark, source_dir).derived("association_rules", lambda: basket_plan.association_rules(pair_metrics(spark, source_dir)))
 
 
 def basket_summary(spark, source_dir):
-    b = _basket(spark, source_dir)
-    m = b.metrics()
-    return basket_plan.basket_summary(m, basket_plan.association_rules(m))
+    return basket_plan.basket_summary(pair_metrics(spark, source_dir), association_rules(spark, source_dir))
 
 
 def top_pairs_report(spark, source_dir):
-    return basket_plan.top_pairs_report(_basket(spark, source_dir).metrics())
+    return basket_plan.top_pairs_report(pair_metrics(spark, source_dir))
 
 
 def top_rules_report(spark, source_dir):
-    return basket_plan.top_rules_report(_basket(spark, source_dir).rules())
+    return basket_plan.top_rules_report(association_rules(spark, source_dir))
 
 
 def pair_support_distribution(spark, source_dir):
@@ -358,13 +372,18 @@ def rule_significance(spark, source_dir):
 def significant_rules(spark, source_dir):
     """Association rules that rest on enough orders and a significant pair."""
     b = _basket(spark, source_dir)
-    return basket_plan.significant_rules(b.rules(), basket_plan.rule_significance(b.pairs(), b.frequent, b.total_orders))
+    return basket_plan.significant_rules(association_rules(spark, source_dir), basket_plan.rule_significance(b.pairs(), b.frequent, b.total_orders))
+
+
+def customer_recommendations(spark, source_dir):
+    """Five products for each customer that significant rules suggest and the customer never bought."""
+    return recommendations.customer_recommendations(_wh(spark, source_dir).fact, significant_rules(spark, source_dir))
 
 
 # ---------------------------------------------------------------- customer features and segments
 
 def rfm(spark, source_dir):
-    return rfm_plan.rfm(customer_performance(spark, source_dir))
+    return _wh(spark, source_dir).derived("rfm", lambda: rfm_plan.rfm(customer_performance(spark, source_dir)))
 
 
 def rfm_stats(spark, source_dir):
@@ -376,7 +395,7 @@ def rfm_histograms(spark, source_dir):
 
 
 def rfm_log_scaled(spark, source_dir):
-    return rfm_plan.rfm_log_scaled(rfm(spark, source_dir))
+    return _wh(spark, source_dir).derived("rfm_log_scaled", lambda: rfm_plan.rfm_log_scaled(rfm(spark, source_dir)))
 
 
 def feature_correlation(spark, source_dir):
@@ -387,7 +406,7 @@ _SEGMENTATIONS: dict = {}
 
 
 def _memo(spark, source_dir, what, build):
-    key = (spark.sparkContext.applicationId, source_dir, what)
+    key = (spark.sparkContext.applicationId, _wh(spark, source_dir).path(what))
     if key not in _SEGMENTATIONS:
         _SEGMENTATIONS[key] = build()
     return _SEGMENTATIONS[key]
@@ -404,7 +423,7 @@ def product_segmentation(spark, source_dir) -> segments.Segmentation:
 
 
 def customer_segments(spark, source_dir):
-    return customer_segmentation(spark, source_dir).labelled(segments.customer_rule)
+    return _wh(spark, source_dir).derived("customer_segments", lambda: customer_segmentation(spark, source_dir).labelled(segments.customer_rule))
 
 
 def customer_segment_profile(spark, source_dir):
@@ -418,7 +437,7 @@ def product_features(spark, source_dir):
 
 
 def product_segments(spark, source_dir):
-    return product_segmentation(spark, source_dir).labelled(segments.product_rule)
+    return _wh(spark, source_dir).derived("product_segments", lambda: product_segmentation(spark, source_dir).labelled(segments.product_rule))
 
 
 def product_segment_profile(spark, source_dir):

@@ -21,7 +21,12 @@ def _with_customer(fact: DataFrame, dim_customer: DataFrame, cols: list[str]) ->
 
 
 def customer_performance(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    t = _with_customer(fact, dim_customer, ["gender", "country", "city"])
+    return customer_mart(customer_totals(fact), dim_customer)
+
+
+def customer_mart(totals: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """The customer mart from the customers' totals."""
+    t = totals.join(dim_customer.select("customer_id", "gender", "country", "city"), "customer_id")
     return t.select("customer_id", "gender", "country", "city",
                     F.col("orders").cast("bigint").alias("orders"),
                     F.col("units").alias("units_bought"),

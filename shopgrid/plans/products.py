@@ -35,8 +35,12 @@ def product_attributes(dim_product: DataFrame, categories: DataFrame, suppliers:
 
 def product_report(fact: DataFrame, dim_product: DataFrame, categories: DataFrame,
                    suppliers: DataFrame) -> DataFrame:
-    attrs = product_attributes(dim_product, categories, suppliers)
-    t = product_totals(fact).join(attrs, "product_id")
+    return product_mart(product_totals(fact), dim_product, categories, suppliers)
+
+
+def product_mart(totals: DataFrame, dim_product: DataFrame, categories: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """The product report and mart from the products' totals."""
+    t = totals.join(product_attributes(dim_product, categories, suppliers), "product_id")
     return t.select("product_id", "product_name", "category_id", "category_name", "supplier_id",
                     "supplier_name", F.col("orders").cast("bigint").alias("orders"), "units_sold",
                     money_out("r").alias("revenue"), money_out("c").alias("cost"),

@@ -31,9 +31,13 @@ def daily_totals(fact: DataFrame) -> DataFrame:
 
 def sales_daily(fact: DataFrame) -> DataFrame:
     """Daily mart: one row per day with lines, calendar attributes and totals."""
-    d = daily_totals(fact)
+    return daily_mart(daily_totals(fact))
+
+
+def daily_mart(totals: DataFrame) -> DataFrame:
+    """The daily mart from the days' totals."""
     day = F.col("full_date")
-    return d.select(
+    return totals.select(
         "full_date",
         F.year(day).alias("year_number"),
         F.month(day).alias("month_number"),

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopgrid.operators.merge import merge_dimension, one_row_per_key
@@ -29,6 +29,8 @@ FACT_COLUMNS = ["order_detail_id", "order_id", "order_date", "customer_id", "pro
                 "employee_id", "quantity", "unit_price", "discount", "revenue", "cost",
                 "profit", "order_status"]
 
+LINE_COLUMNS = ["order_detail_id", "order_id", "product_id", "quantity", "unit_price", "discount", "revenue"]
+
 DATE_COLUMNS = ["date_key", "full_date", "day_number", "month_number", "month_name",
                 "quarter_number", "year_number", "day_of_week_number", "day_of_week_name"]
 
@@ -144,36 +146,53 @@ def load_dim_date(x: Extracts, existing: DataFrame | None = None) -> DataFrame:
 
 # ---------------------------------------------------------------- fact
 
-def valid_orders(x: Extracts, customer_ids: DataFrame | None = None) -> DataFrame:
-    """Orders with a date, a known customer (extract or update) and a known employee."""
-    if customer_ids is None:
-        customer_ids = (x.customers.select("customer_id")
-                        .unionByName(x.customer_updates.select("customer_id")))
-    employees = x.employees.select("employee_id")
-    return (x.orders()
-            .filter(F.col("order_date").isNotNull())
-            .join(employees, "employee_id", "left_semi")
-            .join(customer_ids, "customer_id", "left_semi"))
+def _marked(df: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """Adds known_<id_col>: whether the id occurs among ids (null if not)."""
+    return df.join(ids.select(id_col).distinct().withColumn(f"known_{id_col}", F.lit(True)), id_col, "left")
+
 
+def _reasons(**cases: Column) -> Column:
+    return F.array_compact(F.array(*[F.when(case, F.lit(name)) for name, case in cases.items()]))
 
-def build_fact_sales(x: Extracts, orders: DataFrame | None = None) -> DataFrame:
-    """Sales fact at order-line grain; lines without a valid order or product are dropped.
 
-    Adaptive execution broadcasts the products while their measured size allows
-    it, and splits the shuffle partitions of products and orders with very many
-    lines otherwise.
+def judged_lines(x: Extracts) -> DataFrame:
+    """Every distinct order line with what its order and product add, and the reasons that keep it out of the fact.
+
+    One pass of left joins serves both the fact (no reasons) and the quarantine
+    table (some). Adaptive execution broadcasts the products while their
+    measured size allows it, and splits the shuffle partitions of products and
+    orders with very many lines otherwise.
     """
-    orders = valid_orders(x) if orders is None else orders
-    products = resolvable_products(x).select("product_id", F.col("cost").alias("unit_cost"))
-    o = orders.select("order_id", "customer_id", "employee_id",
-                      F.to_date("order_date").alias("order_date"),
-                      F.col("status").alias("order_status"))
-    lines = x.lines().join(products, "product_id").join(o, "order_id")
+    customer_ids = x.customers.select("customer_id").unionByName(x.customer_updates.select("customer_id"))
+    orders = _marked(_marked(x.orders(), customer_ids, "customer_id"), x.employees, "employee_id").select(
+        "order_id", "customer_id", "employee_id", F.to_date("order_date").alias("order_date"), F.col("status").alias("order_status"),
+        _reasons(no_order_date=F.col("order_date").isNull(), unknown_customer=F.col("known_customer_id").isNull(),
+                 unknown_employee=F.col("known_employee_id").isNull()).alias("order_reasons"))
+    products = _marked(_marked(x.products, x.categories, "category_id"), x.suppliers, "supplier_id").select(
+        "product_id", F.col("cost").alias("unit_cost"),
+        _reasons(unknown_category=F.col("known_category_id").isNull(), unknown_supplier=F.col("known_supplier_id").isNull()).alias("product_reasons"))
+    reasons = F.concat(F.coalesce("order_reasons", F.array(F.lit("unknown_order"))), F.coalesce("product_reasons", F.array(F.lit("unknown_product"))))
+    return (x.lines().join(products, "product_id", "left").join(orders, "order_id", "left")
+            .withColumn("reasons", reasons).drop("order_reasons", "product_reasons"))
+
+
+def fact_lines(judged: DataFrame) -> DataFrame:
+    """The judged lines without an objection, as rows of the sales fact."""
     cost = (F.col("quantity") * F.col("unit_cost")).cast("decimal(18,2)")
-    return lines.select(
+    return judged.filter(F.size("reasons") == 0).select(
         "order_detail_id", "order_id", "order_date", "customer_id", "product_id", "employee_id",
         "quantity", "unit_price", "discount", "revenue",
         cost.alias("cost"),
         (F.col("revenue") - cost).cast("decimal(18,2)").alias("profit"),
         "order_status",
     )
+
+
+def rejected_lines(judged: DataFrame) -> DataFrame:
+    """The lines that the fact leaves out, as they were sent, with all reasons."""
+    return judged.filter(F.size("reasons") > 0).select(*LINE_COLUMNS, "reasons")
+
+
+def build_fact_sales(x: Extracts) -> DataFrame:
+    """Sales fact at order-line grain; lines without a valid order or product are dropped."""
+    return fact_lines(judged_lines(x))

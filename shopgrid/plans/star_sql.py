@@ -110,3 +110,20 @@ FROM (SELECT DISTINCT CAST(order_date AS DATE) AS d FROM store_orders WHERE orde
 """
 
 SALES_DAILY_SQL = with_star("SELECT * FROM daily")
+
+REJECTED_LINES_SQL = with_star("""
+SELECT l.order_detail_id, l.order_id, l.product_id, l.quantity, l.unit_price, l.discount, l.revenue,
+       list_filter([CASE WHEN o.order_id IS NULL THEN 'unknown_order' END,
+                    CASE WHEN o.order_id IS NOT NULL AND o.order_date IS NULL THEN 'no_order_date' END,
+                    CASE WHEN o.order_id IS NOT NULL AND o.customer_id IS NULL OR o.customer_id NOT IN (SELECT customer_id FROM customers UNION SELECT customer_id FROM customer_updates)
+                         THEN 'unknown_customer' END,
+                    CASE WHEN o.order_id IS NOT NULL AND o.employee_id IS NULL
+                           OR o.employee_id NOT IN (SELECT employee_id FROM employees) THEN 'unknown_employee' END,
+                    CASE WHEN p.product_id IS NULL THEN 'unknown_product' END,
+                    CASE WHEN p.product_id IS NOT NULL AND p.category_id IS NULL
+                           OR p.category_id NOT IN (SELECT category_id FROM categories) THEN 'unknown_category' END,
+                    CASE WHEN p.product_id IS NOT NULL AND p.supplier_id IS NULL
+                           OR p.supplier_id NOT IN (SELECT supplier_id FROM suppliers) THEN 'unknown_supplier' END],
+                   lambda r: r IS NOT NULL) AS reasons
+FROM (SELECT DISTINCT * FROM order_details) l LEFT JOIN (SELECT DISTINCT * FROM store_orders) o USING (order_id)
+LEFT JOIN products p USING (product_id) WHERE len(reasons) > 0""")

@@ -93,6 +93,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def file_states(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, int]]:
+    """(name, length, time of last change) of each file or folder that exists."""
+    jvm = spark.sparkContext._jvm
+    found = []
+    for path in filter(lambda p: path_exists(spark, p), paths):
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+        found.append((hpath.getName(), status.getLen(), status.getModificationTime()))
+    return found
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     if not path_exists(spark, path):
         return None
