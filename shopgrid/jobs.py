@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopgrid.operators.trees import TreeEnsemble
 from shopgrid.plans import (approx, customers, decomposition, density, forecast, incremental, isolation,
-                            products, quality, recommendations, retention, sales, segments, signals, star, trends, warehouse)
+                            products, quality, recommendations, retention, sales, scores, segments, signals, star, trends, warehouse)
 from shopgrid.plans import baskets as basket_plan
 from shopgrid.plans import rfm as rfm_plan
 from shopgrid.session import checkpoint_dir
@@ -472,13 +472,18 @@ def segment_sizes(spark, source_dir):
 
 
 def cluster_quality(spark, source_dir):
+    """Scores of both segmentations.
+
+    The Euclidean silhouette needs all distances between rows, so it is given for the products, whose number is bounded.
+    """
     rows = []
     for entity, seg in [("customers", customer_segmentation(spark, source_dir)),
                         ("products", product_segmentation(spark, source_dir))]:
         s = segments.cluster_scores(seg.assigned, seg.columns)
-        rows.append((entity, len(seg.centers), s["inertia"], s["silhouette_score"],
+        exact = scores.clustering_scores(seg.assigned.withColumn("entity", F.lit(entity)), seg.id_col, seg.columns, ["entity"]).first() if entity == "products" else None
+        rows.append((entity, len(seg.centers), s["inertia"], s["silhouette_score"], exact and exact.silhouette_score,
                      s["calinski_harabasz_score"], s["davies_bouldin_score"]))
-    return spark.createDataFrame(rows, "entity string, k int, inertia double, silhouette_score double, "
+    return spark.createDataFrame(rows, "entity string, k int, inertia double, silhouette_score double, euclidean_silhouette_score double, "
                                        "calinski_harabasz_score double, davies_bouldin_score double")
 
 
@@ -515,6 +520,12 @@ def dbscan_sweep(spark, source_dir):
         rfm_log_scaled(spark, source_dir), "customer_id", rfm_plan.SCALED).cache())
 
 
+def product_dbscan(spark, source_dir):
+    """DBSCAN of the products over the same grid, with exact Euclidean silhouettes."""
+    return _wh(spark, source_dir).derived("product_dbscan", lambda: density.scored_sweep(
+        product_features(spark, source_dir), "product_id", segments.PRODUCT_SCALED))
+
+
 def clustering_comparison(spark, source_dir):
     return segments.clustering_comparison(kmeans_sweep(spark, source_dir), gmm_sweep(spark, source_dir),
                                           dbscan_sweep(spark, source_dir))
