@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopgrid.operators.trees import TreeEnsemble
 from shopgrid.plans import (approx, customers, decomposition, density, forecast, incremental, isolation,
-                            products, quality, recommendations, retention, sales, scores, segments, signals, star, trends, warehouse)
+                            outlook, products, quality, recommendations, retention, sales, scores, segments, signals, star, trends, warehouse)
 from shopgrid.plans import baskets as basket_plan
 from shopgrid.plans import rfm as rfm_plan
 from shopgrid.session import checkpoint_dir
@@ -627,6 +627,15 @@ def rolling_origin_cv(spark, source_dir):
     return forecast.rolling_origin_cv(forecast_features(spark, source_dir))
 
 
+def daily_outlook(spark, source_dir):
+    """Dashboard feed: past days with anomaly flags, then the 365-day forecast with its interval."""
+    def build():
+        daily = _daily(spark, source_dir)
+        actual = outlook.actual_days(daily, _wh(spark, source_dir).fact, ensemble_anomaly_report(spark, source_dir), iforest_score(spark, source_dir))
+        return outlook.daily_outlook(actual, outlook.with_interval(forecast_recursive(spark, source_dir), outlook.backtest(daily).checkpoint()))
+    return _wh(spark, source_dir).derived("daily_outlook", build)
+
+
 def category_forecast(spark, source_dir):
     """One boosted-tree model over all category series, then a recursive forecast per category."""
     wh = _wh(spark, source_dir)
