@@ -10,6 +10,8 @@ white space outside strings, and characters as they are.
 from __future__ import annotations
 
 import json
+import math
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -27,9 +29,25 @@ _TYPES = {
 }
 
 
+#: Half of a character beyond the first 65,536, as texts have it that were cut off inside an emoji. It can't be stored as text.
+_HALF = re.compile("[\ud800-\udfff]")
+
+
 def canonical(value: object) -> str:
-    """JSON with sorted keys and no white space between tokens."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys and no white space between tokens; halves of characters stay escaped."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return _HALF.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def read_json(text: str) -> object:
+    """The value of a JSON text. NaN, infinities and numbers too large for a float are no JSON values (ValueError)."""
+    def finite(number: str) -> float:
+        value = float(number)
+        if not math.isfinite(value):
+            raise ValueError(number)
+        return value
+
+    return json.loads(text, parse_float=finite, parse_constant=finite)
 
 
 def references(value: object) -> list[str]:
@@ -41,12 +59,15 @@ def references(value: object) -> list[str]:
     return sorted({r for v in value for r in references(v)}) if isinstance(value, list) else []
 
 
-def schema_problems(value: object, schema: dict, at: str = "arguments") -> list[str]:
+def schema_problems(value: object, schema: dict | bool, at: str = "arguments") -> list[str]:
     """How a value departs from a schema: types, required and unknown properties, items, choices and ranges.
 
-    A reference to another call stands for a value that is not known yet, and is right anywhere.
+    A reference to another call stands for a value that is not known yet, and is
+    right anywhere. The schema ``true`` allows every value and ``false`` none.
     """
-    if isinstance(value, dict) and set(value) == {"$call"}:
+    if schema is False:
+        return [f"{at} is not allowed"]
+    if schema is True or isinstance(value, dict) and set(value) == {"$call"}:
         return []
     kinds = schema.get("type", [])
     kinds = [kinds] if isinstance(kinds, str) else kinds
@@ -69,24 +90,38 @@ def schema_problems(value: object, schema: dict, at: str = "arguments") -> list[
     return found
 
 
+def _checked(arguments: str | None, schema: str | None) -> tuple[str, list[str], list[str]]:
+    """Arguments as canonical JSON, their problems, and the calls whose results they use.
+
+    Arguments that can't be read stay as they are. Neither they nor a faulty schema end the job.
+    """
+    try:
+        value = read_json(arguments or "{}")
+        text, needs = canonical(value), references(value)
+    except ValueError:
+        return arguments, ["arguments are not JSON"], []
+    except RecursionError:
+        return arguments, ["arguments are nested too deeply"], []
+    if schema is None:
+        return text, ["unknown tool"], needs
+    try:
+        return text, schema_problems(value, read_json(schema)), needs
+    except (ValueError, TypeError, AttributeError, KeyError, RecursionError):
+        return text, ["the tool's schema is faulty"], needs
+
+
 def _message(call_id: str | None, name: str | None, arguments: str | None, schema: str | None, called: bool, answers: list[str | None] | None) -> tuple[str, list[str], list[str]]:
     """The call and its results as messages, the problems found, and the calls it needs."""
     problems, needs, messages = [], [], []
     if called:
-        try:
-            value = json.loads(arguments or "{}")
-        except ValueError:
-            value, problems = arguments, ["arguments are not JSON"]
-        else:
-            needs = references(value)
-            problems = schema_problems(value, json.loads(schema)) if schema is not None else ["unknown tool"]
-        text = value if isinstance(value, str) and problems else canonical(value)
+        text, problems, needs = _checked(arguments, schema)
         messages.append({"role": "assistant", "tool_calls": [{"id": call_id, "type": "function", "function": {"name": name, "arguments": text}}]})
         problems += ["no result"] * (not answers) + ["several results"] * (len(answers or []) > 1)
     else:
         problems.append("no call")
     messages += [{"role": "tool", "tool_call_id": call_id, "content": answer} for answer in answers or []]
-    return canonical(messages), problems, needs
+    whole = lambda texts: [_HALF.sub("\ufffd", text) for text in texts]
+    return canonical(messages), whole(problems), whole(needs)
 
 
 def _messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,6 +28,24 @@ def test_schema_types():
     assert schema_problems([1, "a"], {"type": "array", "items": {"type": ["integer", "null"]}}) == ["arguments[1] is not of type integer or null"]
 
 
+def test_no_arguments_end_the_job(spark):
+    # made up for the test: arguments and schemas that are cut off, overlong or out of order
+    deep = '{"q":' * 3000 + "1" + "}" * 3000
+    cases = {
+        "deep": ("find", deep, ["arguments are nested too deeply"]), "half": ("any", '{"q":"\\ud83d"}', []), "nan": ("any", '{"q": NaN}', ["arguments are not JSON"]),
+        "huge": ("any", '{"q": 1e999}', ["arguments are not JSON"]), "half key": ("find", '{"\\ud83d": 1, "q": "a"}', ["arguments.\ufffd is unknown"]),
+        "half id": ("any", '{"q": {"$call": "\\ud83d"}}', ["unknown reference"]), "yes": ("mixed", '{"a": [1]}', []), "no": ("mixed", '{"b": 1}', ["arguments.b is not allowed"]),
+        "text": ("broken", "{}", ["the tool's schema is faulty"]), "kind": ("odd kind", '{"q": 1}', ["the tool's schema is faulty"])}
+    calls = [(1, 1, key, name, arguments, 0) for key, (name, arguments, _) in cases.items()]
+    tools = [("find", SCHEMA, 0), ("any", "true", 0), ("mixed", '{"properties":{"a":true,"b":false}}', 0), ("broken", "{", 0), ("odd kind", '{"type":"text"}', 0)]
+    results = spark.createDataFrame([(1, key, "done", 0) for key in cases], RESULT)
+    found = {r.call_id: r for r in link_tool_calls(spark.createDataFrame(calls, CALL), results, spark.createDataFrame(tools, TOOL)).collect()}
+    assert {key: r.problems for key, r in found.items()} == {key: problems for key, (_, _, problems) in cases.items()}
+    no_constant = lambda name: (_ for _ in ()).throw(AssertionError(name))
+    arguments = {key: json.loads(r.messages, parse_constant=no_constant)[0]["tool_calls"][0]["function"]["arguments"] for key, r in found.items()}
+    assert arguments["deep"] == deep and json.loads(arguments["half"]) == {"q": "\ud83d"}
+
+
 def test_odd_rows(spark):
     calls = spark.createDataFrame([(None, None, None, None, None, None), (1, None, "a", None, "", None), (1, 2, "b", "find", "[" * 50 + "]" * 50, None)], CALL)
     results = spark.createDataFrame([(None, None, None, None), (1, "a", None, None), (1, "b", "x" * 500_000, None)], RESULT)
