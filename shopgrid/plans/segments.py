@@ -1,4 +1,4 @@
-"""Customer and product segmentation with MLlib k-means and mixtures, the
+"""Customer and product segmentation with k-means and MLlib's mixtures, the
 clustering quality scores, principal components and segment profiles.
 
 Quality scores are computed from per-cluster aggregates (one pass each):
@@ -10,16 +10,18 @@ on squared Euclidean distance, which needs no pairwise distances.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.ml.clustering import GaussianMixture, KMeans
+from pyspark.ml.clustering import GaussianMixture
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopgrid.operators.kmeans import kmeans, nearest_center
 from shopgrid.plans.rfm import finite_or_zero, standardise
 
 CUSTOMER_SEGMENTS = ("Loyal High-Value Customers", "Occasional / Low-Value Customers")
@@ -55,15 +57,10 @@ def in_parallel(fn, items, workers: int = 8) -> list:
         return list(pool.map(fn, items))
 
 
-def best_kmeans(vectors: DataFrame, k: int, starts: int = 20, seed: int = 42, max_iter: int = 100):
-    """Lowest within-cluster sum of squares over several seeded k-means runs (run concurrently)."""
-    def fit(i):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-6, featuresCol="features",
-                       predictionCol="cluster").fit(vectors)
-        return model.summary.trainingCost, i, model
-
-    runs = in_parallel(fit, range(starts))
-    return min(runs, key=lambda r: (r[0], r[1]))[2]
+def best_kmeans(vectors: DataFrame, columns: list[str], ks: Sequence[int], starts: int = 20) -> list[np.ndarray]:
+    """For each number of clusters, the centers with the lowest sum of squares of several starts."""
+    runs = kmeans(vectors, columns, [k for k in ks for _ in range(starts)])
+    return [min(runs[i:i + starts], key=lambda run: run[0])[1] for i in range(0, len(runs), starts)]
 
 
 def centers_of(assigned: DataFrame, columns: list[str]) -> list[list[float]]:
@@ -126,9 +123,9 @@ class Segmentation:
         self.id_col = id_col
         self.columns = columns
         self.vectors = sized(with_vector(scaled, columns)).persist()
-        self.vectors.count()  # fill the cache once, before the restarts read it concurrently
-        self.model = best_kmeans(self.vectors, k, starts)
-        self.assigned = self.model.transform(self.vectors).withColumn("cluster", F.col("cluster").cast("int"))
+        self.vectors.count()  # fill the cache once, before the iterations read it
+        found, = best_kmeans(self.vectors, columns, [k], starts)
+        self.assigned = self.vectors.withColumn("cluster", nearest_center(columns, found))
         self.centers = centers_of(self.assigned, columns)
 
     def names(self, rule) -> dict[int, str]:
@@ -220,15 +217,14 @@ def pca_2d(scaled: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
                          F.lit(float(vals[1]) / total).alias("explained_variance_ratio_2"))
 
 
-def kmeans_sweep(vectors: DataFrame, columns: list[str], ks=range(2, 11), starts: int = 3) -> DataFrame:
-    def one(k):
-        model = best_kmeans(vectors, k, starts)
-        assigned = model.transform(vectors).withColumn("cluster", F.col("cluster").cast("int"))
-        s = cluster_scores(assigned, columns)
+def kmeans_sweep(vectors: DataFrame, columns: list[str], ks=range(2, 11), starts: int = 10) -> DataFrame:
+    def one(found):
+        k = len(found)
+        s = cluster_scores(vectors.withColumn("cluster", nearest_center(columns, found)), columns)
         return ("KMeans", k, s["clusters"], 0, 0.0, s["silhouette_score"], s["calinski_harabasz_score"],
                 s["davies_bouldin_score"], s["inertia"])
 
-    rows = in_parallel(one, list(ks), workers=3)
+    rows = in_parallel(one, best_kmeans(vectors, columns, ks, starts), workers=3)
     schema = ("model string, k int, clusters int, noise_points bigint, noise_percent double, "
               "silhouette_score double, calinski_harabasz_score double, davies_bouldin_score double, inertia double")
     return vectors.sparkSession.createDataFrame(rows, schema)
