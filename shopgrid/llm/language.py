@@ -22,8 +22,11 @@ from shopgrid.llm.words import LOWER, NOT_LETTERS, mix, span_hashes, text_bytes,
 
 #: Learning takes this many passages of each language, one from a document, each of this many words.
 PASSAGES, PASSAGE_WORDS = 2000, 32
-#: Longest chain of words that forward-backward labels together; longer texts are labelled chain by chain.
-CHAIN = 64
+#: Longest chain of words that forward-backward labels together. Longer texts are labelled chain by chain,
+#: each with some words of its neighbours, so that what stands before and after a cut still counts.
+CHAIN, CONTEXT = 64, 16
+#: Label weights that are held at a time, so that many languages need no more memory than few.
+HELD = 2_000_000
 BUCKETS = 1 << 16
 EPOCHS, BATCH, RATE, DECAY = 6, 128, 0.3, 1e-5
 UNKNOWN = "und"
@@ -138,32 +141,52 @@ class LanguageModel:
                 moved += changes**2
                 self.moves -= (RATE * changes / np.sqrt(moved)).astype(np.float32)
 
-    def word_shares(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Language probabilities of every word, and the number of words before each text."""
+    def _share_parts(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The text number and the language probabilities of all words in order, some chains at a time."""
         fixed, grams, first, before = word_features(texts)
         if not len(fixed) or not self.languages:
-            return np.zeros((len(fixed), len(self.languages))), before
-        scores = np.add.reduceat(self.weights[grams], first, axis=0)
-        for k in range(fixed.shape[1]):
-            scores += self.weights[fixed[:, k]]
+            return
         counts = np.diff(before)
-        place = np.arange(len(fixed)) - np.repeat(before[:-1], counts)
-        chain = np.cumsum(place % CHAIN == 0) - 1
-        table = np.zeros((chain[-1] + 1, CHAIN, len(self.languages)), dtype=np.float32)
-        valid = np.zeros(table.shape[:2], dtype=bool)
-        table[chain, place % CHAIN], valid[chain, place % CHAIN] = scores, True
-        _, ahead, back = forward_backward(table, valid, self.moves)
-        return label_shares(ahead, back)[chain, place % CHAIN], before
+        owner = np.repeat(np.arange(len(counts)), counts)
+        starts = np.flatnonzero((np.arange(len(fixed)) - before[owner]) % CHAIN == 0)
+        text_start, text_end = before[owner[starts]], before[owner[starts] + 1]
+        ends = np.minimum(starts + CHAIN, text_end)
+        low, high = np.maximum(starts - CONTEXT, text_start), np.minimum(ends + CONTEXT, text_end)
+        gram_at, width = np.append(first, len(grams)), CHAIN + 2 * CONTEXT
+        step = max(1, HELD // (width * len(self.languages)))
+        for at in range(0, len(starts), step):
+            own = slice(at, at + step)
+            begin, end = low[own].min(), high[own].max()
+            scores = np.add.reduceat(self.weights[grams[gram_at[begin]:gram_at[end]]], first[begin:end] - gram_at[begin], axis=0)
+            for k in range(fixed.shape[1]):
+                scores += self.weights[fixed[begin:end, k]]
+            size = high[own] - low[own]
+            chain = np.repeat(np.arange(len(size)), size)
+            column = np.arange(len(chain)) - np.repeat(np.cumsum(size) - size, size)
+            word = low[own][chain] + column
+            table = np.zeros((len(size), width, len(self.languages)), dtype=np.float32)
+            valid = np.zeros(table.shape[:2], dtype=bool)
+            table[chain, column], valid[chain, column] = scores[word - begin], True
+            _, ahead, back = forward_backward(table, valid, self.moves)
+            core = (word >= starts[own][chain]) & (word < ends[own][chain])
+            yield owner[word[core]], label_shares(ahead, back)[chain[core], column[core]]
+
+    def word_shares(self, texts: pa.Array) -> np.ndarray:
+        """Language probabilities of every word."""
+        parts = [shares for _, shares in self._share_parts(texts)]
+        return np.concatenate(parts) if parts else np.zeros((0, len(self.languages)))
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        shares, before = self.word_shares(texts)
-        total = np.concatenate((np.zeros((1, len(self.languages))), np.cumsum(shares, axis=0)))
-        mean = (total[before[1:]] - total[before[:-1]]) / np.maximum(np.diff(before), 1)[:, None]
+        total, words = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), dtype=np.int64)
+        for owner, shares in self._share_parts(texts):
+            begins = np.flatnonzero(np.diff(owner, prepend=-1))
+            total[owner[begins]] += np.add.reduceat(shares, begins, axis=0, dtype=np.float64)
+            words += np.bincount(owner, minlength=len(texts))
         found, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
-        for i in np.flatnonzero(np.diff(before)).tolist() if self.languages else []:
+        for i in np.flatnonzero(words).tolist():
             if _has_letter(texts[i].as_py()):
-                best = int(mean[i].argmax())
-                found[i], score[i] = self.languages[best], min(1.0, max(0.0, float(mean[i, best])))
+                best = int(total[i].argmax())
+                found[i], score[i] = self.languages[best], min(1.0, max(0.0, float(total[i, best] / words[i])))
         return found, score
 
 
@@ -191,9 +214,11 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     """
     prepare(docs.sparkSession)
     texts = docs.where("lang is not null and length(text) > 0").select("lang", "text", F.xxhash64("text").alias("key"))
-    # a share of the hashes that holds about four times what is needed, so that a large language is not ranked in one task
-    share = texts.groupBy("lang").agg((4 * PASSAGES / F.approx_count_distinct("key")).alias("share"))
-    rows = (texts.join(share, "lang").where(F.pmod("key", F.lit(1 << 20)) < F.col("share") * (1 << 20)).select("lang", "text", "key")
+    # a share of the hashes that holds about four times what is needed, so that a large language is not ranked in one task;
+    # only languages with many texts have one, so the table is small, and texts are sampled where they are read
+    share = texts.groupBy("lang").agg((4 * PASSAGES / F.approx_count_distinct("key")).alias("share")).where("share < 1")
+    wanted = F.pmod("key", F.lit(1 << 20)) < F.coalesce("share", F.lit(1.0)) * (1 << 20)
+    rows = (texts.join(F.broadcast(share), "lang", "left").where(wanted).select("lang", "text", "key")
             .mapInArrow(_passages, "lang string, key long, passage string"))
     order = Window.partitionBy("lang").orderBy("key", "passage")
     found = rows.withColumn("n", F.dense_rank().over(order)).where(F.col("n") <= PASSAGES).select("lang", "key", "passage").distinct()
