@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopgrid.operators.trees import TreeEnsemble
 from shopgrid.plans import (approx, customers, decomposition, density, forecast, incremental, isolation,
-                            outlook, products, quality, recommendations, retention, sales, scores, segments, signals, star, trends, warehouse)
+                            losses, outlook, pricing, products, quality, recommendations, retention, sales, scores, segments, signals, star, trends, warehouse)
 from shopgrid.plans import baskets as basket_plan
 from shopgrid.plans import rfm as rfm_plan
 from shopgrid.session import checkpoint_dir
@@ -158,6 +158,24 @@ def kpi_cube(spark, source_dir):
     return sales.kpi_cube(wh.fact, wh.dim("dim_product"), wh.dim("dim_customer"))
 
 
+def price_waterfall(spark, source_dir):
+    """From list price to profit, step by step, for every product."""
+    wh = _wh(spark, source_dir)
+    return pricing.price_waterfall(wh.fact, wh.dim("dim_product"))
+
+
+def revenue_bridge(spark, source_dir):
+    """Yearly revenue growth of each category by volume, price, and products added or dropped."""
+    wh = _wh(spark, source_dir)
+    return pricing.revenue_bridge(wh.fact, wh.dim("dim_product"))
+
+
+def lost_sales_drivers(spark, source_dir):
+    """Products, places and people with more cancelled and returned orders than chance explains."""
+    wh = _wh(spark, source_dir)
+    return losses.lost_sales_drivers(wh.derived("value_losses", lambda: losses.value_losses(wh.fact, wh.dim("dim_product"), wh.dim("dim_customer"))))
+
+
 def peak_share(spark, source_dir):
     return sales.peak_share(sales_daily(spark, source_dir))
 
