@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopgrid.llm.jaccard_join import near_duplicate_groups
 from shopgrid.llm.tables import held_out, prepare, saved
-from shopgrid.llm.words import NOT_LETTERS, mix, shingle_sets, span_hashes, text_bytes, text_slices, word_spans
+from shopgrid.llm.words import NOT_LETTERS, mix, span_hashes, text_bytes, text_slices, word_spans
 
 #: Most labelled documents of one label that serve as examples, chosen by a hash of their ids.
 EXAMPLES_PER_LABEL = 4000
@@ -41,23 +42,26 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _example_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct terms of each example, with three min-hashes by which near copies are told."""
-    factors = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
+    """Distinct terms of each example."""
     for batch in batches:
         for part in text_slices(batch):
             terms, owner = _terms(part.column("text"))
-            shingles, at = shingle_sets(part.column("text"))
-            rows = []
-            for i in range(part.num_rows):
-                own = shingles[at[i]:at[i + 1]]
-                with np.errstate(over="ignore"):
-                    marks = [int((own * f).min().view(np.int64)) if len(own) else 0 for f in factors]
-                rows.append((*marks, np.unique(terms[owner == i]).view(np.int64)))
-            a, b, c, found = zip(*rows)
+            found = [np.unique(terms[owner == i]).view(np.int64) for i in range(part.num_rows)]
             yield pa.RecordBatch.from_pydict({
-                "doc_id": part.column("doc_id"), "toxic": part.column("toxic"), "text": part.column("text"),
-                "mark_a": pa.array(a, pa.int64()), "mark_b": pa.array(b, pa.int64()), "mark_c": pa.array(c, pa.int64()),
-                "terms": pa.array(found, pa.list_(pa.int64()))})
+                "doc_id": part.column("doc_id"), "toxic": part.column("toxic"), "text": part.column("text"), "terms": pa.array(found, pa.list_(pa.int64()))})
+
+
+def unlike_examples(examples: DataFrame) -> DataFrame:
+    """One example of each group of near duplicates, and all examples without words.
+
+    ``examples`` has doc_id, text and toxic. If a group's labels differ, a toxic
+    example stands for it; among equal labels the smallest doc_id does.
+    """
+    groups = near_duplicate_groups(examples).join(examples.select("doc_id", "toxic").distinct(), "doc_id")
+    wordless = F.when(F.col("root").isNull(), F.struct("doc_id", "text_key"))
+    first = groups.groupBy("root", wordless).agg(F.min(F.struct(-F.col("toxic"), "doc_id", "text_key")).alias("first")).select("first.doc_id", "first.text_key")
+    return (examples.withColumn("text_key", F.xxhash64("text")).join(first, ["doc_id", "text_key"], "left_semi")
+            .dropDuplicates(["doc_id", "text_key"]).select(*examples.columns))
 
 
 def _counts(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -164,8 +168,9 @@ def fit_examples(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
 
     ``docs`` has doc_id and text, ``labels`` has doc_id and toxic (0 or 1; other
     rows are ignored). At most ``EXAMPLES_PER_LABEL`` documents of each label
-    serve as examples; near copies among them count once. The label shares come
-    from all labels, the document frequencies from all documents.
+    serve as examples; near copies among them count once (see
+    ``unlike_examples``). The label shares come from all labels, the document
+    frequencies from all documents.
     """
     prepare(docs.sparkSession)
     labels = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
@@ -174,9 +179,8 @@ def fit_examples(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
         return _empty_index()
     chosen = [labels.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES_PER_LABEL) for t in (0, 1)]
     chosen = saved(chosen[0].union(chosen[1]), "chosen")
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").mapInArrow(
-        _example_rows, "doc_id long, toxic long, text string, mark_a long, mark_b long, mark_c long, terms array<long>")
-    rows = saved(rows.dropDuplicates(["mark_a"]).dropDuplicates(["mark_b"]).dropDuplicates(["mark_c"]), "examples")
+    labelled = saved(docs.select("doc_id", "text").join(chosen, "doc_id"), "labelled")
+    rows = saved(unlike_examples(labelled).mapInArrow(_example_rows, "doc_id long, toxic long, text string, terms array<long>"), "examples")
     sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
     if not clean + toxic:

@@ -5,7 +5,7 @@ import pyarrow as pa
 from conftest import sentence
 
 from shopgrid.llm import toxicity
-from shopgrid.llm.toxicity import fit_examples, score_toxicity, without_toxic
+from shopgrid.llm.toxicity import fit_examples, score_toxicity, unlike_examples, without_toxic
 
 LABEL = "doc_id long, toxic int, text string, score double"
 
@@ -39,6 +39,19 @@ def test_held_out_labels_and_exact_neighbours(spark):
     assert n >= 30
 
 
+def test_only_near_copies_count_once(spark):
+    """Made up for the test: a footer that unlike texts share, and copies whose labels differ."""
+    rng = random.Random(10)
+    footer = sentence(rng, 30)
+    rows = [(i, f"{sentence(rng, 60)} {footer}", 0) for i in range(300)]
+    page = sentence(rng, 200)
+    rows += [(1000, page, 0), (1001, page + " more", 1), (1002, page, 1), (1003, page + " again", 0)]
+    rows += [(2000, "", 0), (2001, None, 1), (2002, " ", 0)]
+    examples = spark.createDataFrame(rows, "doc_id long, text string, toxic long")
+    found = {r.doc_id: r.toxic for r in unlike_examples(examples).collect()}
+    assert found == dict.fromkeys(range(300), 0) | {1001: 1, 2000: 0, 2001: 1, 2002: 0}
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(1, 1, None, None), (1, 0, None, None), (5, 0, None, None), (6, None, None, None), (None, 1, None, None), (7, 7, None, None)], LABEL)
     index = fit_examples(odd_docs, labels)
