@@ -23,6 +23,22 @@ _SPACE[[32, *range(9, 14)]] = True
 #: Bytes between words of letters: all of ASCII but A-Z and a-z. Bytes of other characters count as letters.
 NOT_LETTERS = np.arange(256) < 128
 NOT_LETTERS[[*range(65, 91), *range(97, 123)]] = False
+#: Bytes between words of letters and digits.
+_NOT_TERMS = NOT_LETTERS.copy()
+_NOT_TERMS[48:58] = False
+#: What the first two bytes say of a character of three or four: a letter, a punctuation mark, or a word of its own.
+_MARK, _ALONE = 1, 2
+_WIDE = np.zeros((256, 256), dtype=np.uint8)
+_WIDE[0xE2, 0x80:0x82] = _MARK  # general punctuation
+_WIDE[0xE3, 0x80] = _MARK  # ideographic punctuation
+_WIDE[0xE0, 0xB8:0xBC] = _ALONE  # Thai and Lao
+_WIDE[0xE1, 0x80:0x83] = _ALONE  # Burmese
+_WIDE[0xE1, 0x9E:0xA0] = _ALONE  # Khmer
+_WIDE[0xE3, 0x81:0x84] = _ALONE  # Japanese syllables
+_WIDE[0xEF, 0xBC] = _ALONE  # full-width digits, capitals and marks
+_WIDE[0xE3, 0x90:] = _ALONE  # Chinese characters, with the next two lines
+_WIDE[0xE4:0xEA] = _ALONE
+_WIDE[0xF0, 0xA0:0xB4] = _ALONE
 _CODES = np.random.default_rng(11).integers(0, 2**64, 256, dtype=np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -56,11 +72,29 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def word_spans(raw: np.ndarray, at: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte and length of each word, and the number of words before each text; ``gaps`` tells the bytes between words."""
-    word = ~gaps[raw]
+    return _runs(~gaps[raw], at, np.zeros(0, dtype=np.int64))
+
+
+def term_spans(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``word_spans``, for words of letters and digits, where every character of a script without spaces is a word."""
+    word = ~_NOT_TERMS[raw]
+    wide = np.flatnonzero(raw >= 0xE0)
+    kind = _WIDE[raw[wide], raw[wide + 1]]
+    marks = wide[kind == _MARK]
+    for step in range(3):
+        word[marks + step] = False
+    alone = wide[kind == _ALONE]
+    ends = alone + 3 + (raw[alone] >= 0xF0)
+    return _runs(word, at, np.concatenate((alone, ends[ends < len(raw)])))
+
+
+def _runs(word: np.ndarray, at: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans of ``word`` bytes, which texts and ``cuts`` divide."""
     begins = word.copy()
     begins[1:] &= ~word[:-1]
-    inner = at[(at > 0) & (at < len(raw))]
+    inner = at[(at > 0) & (at < len(word))]
     begins[inner] |= word[inner]
+    begins[cuts] |= word[cuts]
     starts = np.flatnonzero(begins)
     # a word's length is the number of its word bytes, counted up to the next start
     lengths = np.add.reduceat(word, starts, dtype=np.int64) if len(starts) else starts
