@@ -4,7 +4,7 @@ Texts become token ids; longer documents are cut into full-length pieces. The
 pieces are then packed by hierarchical residual packing: each partition packs
 its pieces by best fit, longest first; nearly full sequences are done, and the
 others go on as single items into a round with fewer partitions, until one
-partition holds them all or a round no longer merges any.
+partition holds them all or no two of them fit together.
 """
 
 from __future__ import annotations
@@ -145,9 +145,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                        .mapInArrow(_pack(capacity), "item long, bin long, offset long, fill long"), "placed")
         rounds.append(placed)
         items = placed.where((F.col("offset") == 0) & (F.col("fill") < FULL * capacity)).select(F.col("bin").alias("item"), F.col("fill").alias("length"))
-        before, count = count, items.count()
-        if parts == 1 or count > 0.99 * before:
+        if parts == 1:
             break
+        # a sequence without room for the shortest one can't merge any more; the rest meet in new partitions
+        count, shortest = items.agg(F.count("*"), F.min("length")).first()
+        if count:
+            items = items.where(F.col("length") <= capacity - shortest)
+            count = items.count()
     out = pieces.withColumns({"sequence_id": F.col("item"), "offset": F.lit(0).cast("long")})
     for placed in rounds:
         step = placed.select(F.col("item").alias("sequence_id"), "bin", F.col("offset").alias("shift"))

@@ -38,6 +38,19 @@ def test_rounds_keep_every_piece_and_leave_no_gap(spark, monkeypatch):
     assert max(bins.values()) <= 100 and len(bins) <= 1.05 * alone
 
 
+def test_rounds_go_on_until_nothing_fits(spark, monkeypatch):
+    monkeypatch.setattr(packing, "ITEMS_PER_TASK", 20)
+    # few short pieces among many long ones: hardly any sequence merges in a round, but all that fit must
+    lengths = [60] * 400 + [45] * 7 + [38] * 3
+    found = pack(spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length long"), capacity=100).collect()
+    fills = {}
+    for r in found:
+        fills[r.sequence_id] = fills.get(r.sequence_id, 0) + r.length
+    assert len(found) == 410 and max(fills.values()) <= 100
+    least = sorted(fills.values())[:2]
+    assert sum(least) > 100
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = packed_documents(odd_docs, tokenizer_file()).collect()
     lengths = {}

@@ -15,6 +15,11 @@ def test_stages_keep_columns_and_pack_what_is_left(spark, sf001):
     assert packed == ids
 
 
+def test_documents_without_text_are_not_packed(spark, odd_docs, sf001):
+    left = corpus_pipeline.drop_boilerplate_lines(spark, odd_docs, sf001)
+    assert left.columns == odd_docs.columns and left.count() == 8
+
+
 def test_empty_documents_pass_all_stages(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).limit(0)
     for _, stage in corpus_pipeline.STAGES:
