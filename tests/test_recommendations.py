@@ -3,6 +3,9 @@
 import datetime
 import random
 
+from pyspark.sql import functions as F
+
+from shopgrid.plans import recommendations
 from shopgrid.plans.recommendations import customer_recommendations
 from shopgrid.plans.retention import cohort_retention
 
@@ -27,6 +30,22 @@ def test_lists_equal_a_search_through_all_rules(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_large_customers_do_not_meet_all_rules(spark, monkeypatch):
+    """80 products with a rule each to 200 others make 16,000 offers; a few for each product decide the list."""
+    ranked, met = recommendations._ranked, []
+
+    def counted(purchases, offers, n):
+        met.append(purchases.agg(F.coalesce(F.sum(F.size(offers)), F.lit(0))).first()[0])
+        return ranked(purchases, offers, n)
+
+    monkeypatch.setattr(recommendations, "_ranked", counted)
+    rules = [(a, 1000 + c, 1 / (a + c)) for a in range(1, 81) for c in range(200)]
+    fact = spark.createDataFrame([(1, a) for a in range(1, 81)], "customer_id long, product_id long")
+    found = customer_recommendations(fact, spark.createDataFrame(rules, "antecedent long, consequent long, confidence double"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1000 + c, c + 1, 1 / (1 + c), 1) for c in range(5)]
+    assert sum(met) <= 80 * 5 + 80
+
+
 def test_retention_lists_months_without_buyers(spark):
     day = datetime.date
     lines = [(1, day(2024, 1, 31), 10.0), (1, day(2024, 1, 2), 5.0), (2, day(2024, 1, 9), None), (1, day(2024, 4, 1), 2.0), (3, day(2024, 3, 5), 7.0)]
