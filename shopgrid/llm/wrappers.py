@@ -17,7 +17,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +43,6 @@ NEUTRAL_WORDS = frozenset("""area bar block bottom box button buttons container
     list main page primary right secondary section site top user wrap wrapper""".split())
 #: Deeper elements count as part of the one above them, unless they are template.
 DEPTH = 60
-#: Two lists of siblings with more pairs than this are aligned only near the diagonal, this many places to each side.
-PAIRS, NEAR = 40_000, 50
 #: Share of a host's pages that repeat a template text, and the least pages to tell by.
 REPEATED, LEAST_PAGES = 0.5, 5
 #: Share of a menu slot's text that is in links.
@@ -234,22 +234,23 @@ def match_trees(page: Shape, wrapper: Shape) -> list[int]:
     The match keeps labels, parents and the order of siblings, and has as many
     nodes as possible. Equal subtrees at both ends of two lists of siblings are
     matched straight away, which costs no node. What is left between them is
-    aligned pair by pair; only for very long lists (see ``PAIRS``) is it cut to
-    the pairs near the diagonal, so that long pages take time in proportion.
+    aligned whole, a row of pairs at a time, and keeps about as many rows as the
+    square root of the siblings; equally built subtrees are compared once.
     """
     known: dict[tuple, int] = {}
     (own_kind, size), (other_kind, _) = _kinds(page, known), _kinds(wrapper, known)
-    scores: dict[tuple[int, int], int] = {}
-    chosen: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    # for two kinds of subtrees: the most nodes in common, and the matched children counted from the subtrees' first nodes
+    common: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
 
     def score(i: int, j: int) -> int:
         """The most nodes that two subtrees with equal labels have in common."""
         if own_kind[i] == other_kind[j]:
             return size[i]
-        if (i, j) not in scores:
-            scores[i, j], chosen[i, j] = align(page.children[i], wrapper.children[j])
-            scores[i, j] += 1
-        return scores[i, j]
+        kinds = own_kind[i], other_kind[j]
+        if kinds not in common:
+            total, pairs = align(page.children[i], wrapper.children[j])
+            common[kinds] = total + 1, [(a - i, b - j) for a, b in pairs]
+        return common[kinds][0]
 
     def align(a: list[int], b: list[int]) -> tuple[int, list[tuple[int, int]]]:
         first, last = 0, 0
@@ -263,29 +264,38 @@ def match_trees(page: Shape, wrapper: Shape) -> list[int]:
         a, b = a[first:len(a) - last], b[first:len(b) - last]
         if not a or not b:
             return total, pairs
-        near = len(b) if len(a) * len(b) <= PAIRS else NEAR + len(b) // len(a)
-        rows, begins = [[0] * (len(b) + 1 if near == len(b) else 1)], [0]
-        value = lambda x, y: rows[x][min(max(y - begins[x], 0), len(rows[x]) - 1)] if y >= begins[x] else 0
+        _, examples, kind = np.unique([other_kind[j] for j in b], return_index=True, return_inverse=True)
+        gains: dict[int, np.ndarray] = {}
+
+        def after(row: np.ndarray, i: int) -> np.ndarray:
+            """The most nodes in common with each beginning of ``b``, with one more sibling than ``row`` has."""
+            if own_kind[i] not in gains:
+                gains[own_kind[i]] = np.array([score(i, b[e]) if page.labels[i] == wrapper.labels[b[e]] else 0 for e in examples])
+            both = np.append(0, row[:-1] + gains[own_kind[i]][kind])
+            return np.maximum.accumulate(np.maximum(row, both))
+
+        step = isqrt(len(a)) + 1
+        row = np.zeros(len(b) + 1, dtype=np.int64)
+        kept = [row]
         for x, i in enumerate(a, 1):
-            middle = x * len(b) // len(a)
-            low, high = max(1, middle - near), min(len(b), middle + near)
-            row = [value(x - 1, low - 1)]
-            for y in range(low, high + 1):
-                j = b[y - 1]
-                both = score(i, j) if page.labels[i] == wrapper.labels[j] else 0
-                row.append(max(value(x - 1, y), row[-1], value(x - 1, y - 1) + both))
-            rows.append(row)
-            begins.append(low - 1)
-        total += rows[-1][-1]
-        x, y = len(a), begins[-1] + len(rows[-1]) - 1
-        while x and y:
-            if y <= begins[x] or value(x, y) == value(x - 1, y):
-                x -= 1
-            elif value(x, y) == value(x, y - 1):
-                y -= 1
-            else:
-                x, y = x - 1, y - 1
-                pairs.append((a[x], b[y]))
+            row = after(row, i)
+            if x % step == 0:
+                kept.append(row)
+        total += int(row[-1])
+        y = len(b)
+        for begin in range((len(kept) - 1) * step, -1, -step):
+            rows = [kept[begin // step]]
+            for i in a[begin:begin + step]:
+                rows.append(after(rows[-1], i))
+            x = min(step, len(a) - begin)
+            while x and y:
+                if rows[x][y] == rows[x - 1][y]:
+                    x -= 1
+                elif rows[x][y] == rows[x][y - 1]:
+                    y -= 1
+                else:
+                    x, y = x - 1, y - 1
+                    pairs.append((a[begin + x], b[y]))
         return total, pairs
 
     slots, pairs = [-1] * len(page.labels), [(0, 0)]
@@ -296,7 +306,7 @@ def match_trees(page: Shape, wrapper: Shape) -> list[int]:
             slots[i:i + size[i]] = range(j, j + size[i])
         else:
             slots[i] = j
-            pairs += chosen[i, j]
+            pairs += [(i + a, j + b) for a, b in common[own_kind[i], other_kind[j]][1]]
     return slots
 
 

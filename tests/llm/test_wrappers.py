@@ -103,6 +103,12 @@ def test_alignment_equals_a_search_through_all_matches():
                    for other in [next(k for k, own in enumerate(wrapper.children) if slots[c] in own)])
 
 
+def test_long_lists_are_aligned_far_from_their_diagonal():
+    shared = [f"c{i}()" for i in range(300)]
+    page, wrapper = Shape("r(" + ",".join(["a()", "b()"] * 200 + shared) + ")"), Shape("r(" + ",".join(shared + ["x()", "y()"] * 200) + ")")
+    assert match_trees(page, wrapper) == [0] + [-1] * 400 + list(range(1, 301))
+
+
 def test_long_lists_are_aligned_in_time_that_follows_their_length():
     rng = random.Random(7)
     lists = lambda n: Shape("r(" + ",".join(rng.choice(("h2()", "p()", "p(b())", "ul(li())")) for _ in range(n)) + ")")
