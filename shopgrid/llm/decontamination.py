@@ -26,11 +26,15 @@ from shopgrid.llm.words import span_hashes, term_spans, text_bytes, text_slices
 
 #: A passage has PASSAGE blocks of BLOCK words, and one begins at every block.
 BLOCK, PASSAGE = 16, 4
-#: Documents whose passages the latent space is fitted on, its dimensions and the refining rounds of the SVD.
-SAMPLE_DOCUMENTS, RANK, ROUNDS = 2000, 256, 2
+#: Dimensions of the latent space and refining rounds of the SVD.
+RANK, ROUNDS = 256, 2
+#: Word pairs that a task gathers before it passes their sums on.
+PAIRS_HELD = 1 << 21
+#: Word matrices of up to this many entries are added up in place, larger ones by sorting.
+ENTRIES = 1 << 25
 #: Parts of benchmark items that share a latent space; fewer than its dimensions, as unlike parts need one each.
 PARTS = 200
-#: Latent spaces, of about 5 MB each, that one pass over the corpus searches.
+#: Latent spaces, of about 5 MB each, that one pass over the corpus fits, and one searches.
 SPACES = 10
 #: A part's vector holds this many of its rarest words.
 ITEM_WORDS = 24
@@ -171,17 +175,28 @@ class LatentItems:
         total /= np.sqrt(np.maximum(size[ends] - size[starts], 1e-9))[:, None].astype(np.float32)
         return total, starts, ends
 
-    def scatter(self, words: np.ndarray, before: np.ndarray, directions: np.ndarray) -> tuple[np.ndarray, int]:
-        """The transposed times the plain TF-IDF matrix of disjoint passages, times ``directions``, and the number of passages."""
+    def pairs(self, words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """The transposed times the plain TF-IDF matrix of disjoint passages, and the number of passages.
+
+        The parts of its entries are given by row * words + column and their value,
+        for each pair of words in one triangle, for a word with itself by halves.
+        """
         starts, _ = _blocks(before, BLOCK * PASSAGE)
         place, rows = self.known(words)
-        product = _block_sums(directions * self.weight[:, None], rows, np.searchsorted(place, np.append(starts, len(words))))
         edge = np.append(starts, len(words))
         size = np.concatenate(([0], np.cumsum(self._rarity(words).astype(np.float64) ** 2)))
-        product /= np.maximum(size[edge[1:]] - size[edge[:-1]], 1e-9)[:, None]
         passage = np.searchsorted(starts, place, side="right") - 1
-        summed = [np.bincount(rows, column[passage], len(self.vocabulary)) for column in np.ascontiguousarray(product.T)]
-        return np.stack(summed, axis=1) * self.weight[:, None], len(starts)
+        value = self.weight[rows] / np.sqrt(np.maximum(size[edge[passage + 1]] - size[edge[passage]], 1e-9))
+        found, products, near = [rows * len(self.vocabulary) + rows], [value * value / 2], np.arange(len(rows))
+        for step in range(1, BLOCK * PASSAGE):
+            near = near[near + step < len(rows)]
+            near = near[passage[near] == passage[near + step]]
+            if not len(near):
+                break
+            one, other = rows[near], rows[near + step]
+            found.append(np.minimum(one, other) * len(self.vocabulary) + np.maximum(one, other))
+            products.append(value[near] * value[near + step])
+        return np.concatenate(found), np.concatenate(products), len(starts)
 
     def matches(self, words: np.ndarray, before: np.ndarray, cosine: float = COSINE) -> Iterator[tuple[int, int, float, bool]]:
         """(text, item, share of the item's words found in order, answer found) of every confirmed item."""
@@ -201,36 +216,90 @@ class LatentItems:
                 yield text, self.ids[k], covered, answered
 
 
-def _fit_space(items: LatentItems, sample: DataFrame) -> np.ndarray:
-    """Right singular vectors of the sampled passages and the items, by randomised subspace iteration.
+def _summed(keys: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key below ``size`` once, with the sum of its values, which are positive."""
+    if size <= ENTRIES:
+        total = np.bincount(keys, values, size)
+        found = np.flatnonzero(total)
+        return found, total[found]
+    order = np.argsort(keys)
+    found = keys[order]
+    first = np.flatnonzero(np.diff(found, prepend=-1))
+    return found[first], np.add.reduceat(values[order], first)
+
+
+def _word_pairs(docs: DataFrame, models: list[LatentItems]) -> DataFrame:
+    """(space, word, others, values): the rows of each space's word matrix, added up over the passages of all documents.
+
+    The row of word -1 holds the number of passages.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, passages = [([], []) for _ in shared.value], 0
+
+        def sums(space: int) -> pa.RecordBatch:
+            width = len(shared.value[space].vocabulary)
+            found, values = _summed(*map(np.concatenate, held[space]), width**2)
+            held[space] = ([], [])
+            return pa.RecordBatch.from_pydict({"space": pa.array([space] * len(found), pa.int32()), "word": found // width, "other": found % width, "value": values})
 
-    Each round multiplies the passages with the current directions in the tasks
-    and adds up products of a fixed size: words of the items times ``RANK``.
+        for batch in batches:
+            for part in text_slices(batch):
+                words, before = text_words(part.column("text"))
+                if not len(words):
+                    continue
+                for space, items in enumerate(shared.value):
+                    found, values, count = items.pairs(words, before)
+                    if len(found):
+                        found, values = _summed(found, values, len(items.vocabulary) ** 2)
+                        held[space][0].append(found)
+                        held[space][1].append(values)
+                    if sum(map(len, held[space][0])) * len(held) > PAIRS_HELD:
+                        yield sums(space)
+                passages += count
+        if passages:
+            yield from (sums(space) for space in range(len(held)) if held[space][0])
+            yield pa.RecordBatch.from_pydict({"space": pa.array([0], pa.int32()), "word": [-1], "other": [-1], "value": [float(passages)]})
+
+    sums = docs.select("text").mapInArrow(run, "space int, word long, other long, value double").groupBy("space", "word", "other").agg(F.sum("value").alias("value"))
+    both = F.array(F.struct("word", "other"), F.struct(F.col("other").alias("word"), F.col("word").alias("other")))
+    return (sums.select("space", F.explode(both).alias("pair"), "value").groupBy("space", "pair.word")
+            .agg(F.collect_list(F.struct("pair.other", "value")).alias("row"))
+            .select("space", "word", F.col("row.other").alias("others"), F.col("row.value").alias("values")))
+
+
+def _fit_spaces(models: list[LatentItems], docs: DataFrame) -> list[np.ndarray]:
+    """For each model, the right singular vectors of all documents' passages and the items, by randomised subspace iteration.
+
+    The documents are read once, for the products of their passages' words.
+    Each round then multiplies the words' rows with the current directions in the
+    tasks, so that only a vector for each word comes back.
     """
-    width = len(items.vocabulary)
-    space = np.random.default_rng(7).standard_normal((width, min(RANK, width)))
+    rows = saved(_word_pairs(docs, models), "word_pairs")
+    counted = rows.where("word < 0").select(F.get("values", F.lit(0)).alias("passages")).first()
+    passages = counted.passages if counted else 1.0
+    spaces = [np.random.default_rng(7).standard_normal((len(m.vocabulary), min(RANK, len(m.vocabulary)))) for m in models]
     for _ in range(ROUNDS):
-        space = np.linalg.qr(space)[0].astype(np.float32)
-        shared = sample.sparkSession.sparkContext.broadcast((items, space))
+        spaces = [np.linalg.qr(space)[0].astype(np.float32) for space in spaces]
+        shared = docs.sparkSession.sparkContext.broadcast(spaces)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, directions = shared.value
-            total, count = np.zeros(directions.shape), 0
             for batch in batches:
-                for part in text_slices(batch):
-                    words, before = text_words(part.column("text"))
-                    if len(words):
-                        product, passages = own.scatter(words, before, directions)
-                        total, count = total + product, count + passages
-            if count:
-                yield pa.RecordBatch.from_pydict({"count": [count], "product": [total.astype("<f8").tobytes()]})
-
-        total, count = np.zeros(space.shape), 0
-        for row in sample.select("text").mapInArrow(run, "count long, product binary").toLocalIterator():
-            total, count = total + np.frombuffer(row.product, dtype="<f8").reshape(space.shape), count + row["count"]
-        # the items weigh as much as the sampled passages, so that the space keeps them apart
-        space = total / max(count, 1) + items.vectors.T @ (items.vectors @ space) / max(len(items.vectors), 1)
-    return np.linalg.qr(space)[0].astype(np.float32)
+                products = [(np.asarray(values.values, dtype=np.float32) @ shared.value[space][np.asarray(others.values)]).astype("<f4").tobytes()
+                            for space, others, values in zip(batch.column("space").to_pylist(), batch.column("others"), batch.column("values"))]
+                yield pa.RecordBatch.from_arrays([batch.column("space"), batch.column("word"), pa.array(products, pa.binary())], names=["space", "word", "product"])
+
+        totals = [np.zeros(space.shape) for space in spaces]
+        for row in rows.where("word >= 0").mapInArrow(run, "space int, word long, product binary").toLocalIterator():
+            totals[row.space][row.word] = np.frombuffer(row.product, dtype="<f4")
+        # the items weigh as much as the passages, so that the space keeps them apart
+        spaces = [total / passages + m.vectors.T @ (m.vectors @ space) / max(len(m.vectors), 1) for total, m, space in zip(totals, models, spaces)]
+    return [np.linalg.qr(space)[0].astype(np.float32) for space in spaces]
+
+
+def _fit_space(items: LatentItems, docs: DataFrame) -> np.ndarray:
+    return _fit_spaces([items], docs)[0]
 
 
 def _last_sentence(text: str) -> str:
@@ -259,8 +328,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns one row per document and item found: doc_id, text_key (a hash of the
     text), item_id, covered (the share of the item's words found in order) and
     answered. Null and empty texts match nothing. Items without a letter are
-    ignored. The benchmark is taken in blocks of about ``PARTS`` parts, and the
-    documents are read once for ``SPACES`` blocks.
+    ignored. The benchmark is taken in blocks of about ``PARTS`` parts. For every
+    ``SPACES`` blocks the documents are read once to fit their latent spaces and
+    once to search them.
     """
     spark = docs.sparkSession
     prepare(spark)
@@ -268,16 +338,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     benchmark = saved(benchmark.where(F.col("text").rlike(r"\p{L}")).select("item_id", "text", answer.alias("answer")).distinct(), "benchmark")
     rarity = word_rarity(docs)
-    chosen = saved(docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS), "chosen")
-    sample = saved(docs.join(chosen, "doc_id", "left_semi").select("text"), "sample")
     found = spark.createDataFrame([], FOUND)
     blocks = _item_blocks(benchmark.orderBy("item_id", "text").toLocalIterator())
     while some := list(islice(blocks, SPACES)):
-        spaces = []
-        for block in some:
-            items = LatentItems([r.item_id for r in block], [r.text for r in block], [r.answer or _last_sentence(r.text) for r in block], rarity)
-            items.place(_fit_space(items, sample))
-            spaces.append(items)
+        spaces = [LatentItems([r.item_id for r in block], [r.text for r in block], [r.answer or _last_sentence(r.text) for r in block], rarity) for block in some]
+        for items, space in zip(spaces, _fit_spaces(spaces, docs)):
+            items.place(space)
         found = found.union(docs.mapInArrow(_search(spark.sparkContext.broadcast(spaces)), FOUND))
     return found
 

@@ -1,6 +1,7 @@
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from conftest import sentence
@@ -64,6 +65,35 @@ def test_recall_against_comparing_all_passages(spark, sf01):
     assert len(found) >= 0.97 * len(full)
 
 
+def test_sums_in_place_equal_sorted_ones():
+    rng = np.random.default_rng(20)
+    keys, values = rng.integers(0, 500, 3000) * 7, rng.integers(1, 9, 3000).astype(float)
+    small, large = (decontamination._summed(keys, values, size) for size in (3500, decontamination.ENTRIES + 1))
+    assert all((a == b).all() for a, b in zip(small, large)) and large[1].sum() == values.sum()
+
+
+def test_word_matrix_holds_all_documents(spark):
+    rng = random.Random(19)
+    docs = [sentence(rng, rng.randint(0, 150)) for _ in range(2500)]
+    frame = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string").repartition(3)
+    items = LatentItems([0, 1], [sentence(rng, 40), docs[-1]], ["", ""], word_rarity(frame))
+    passages = []
+    for text in docs:
+        words = text_words(pa.array([text]))[0]
+        for start in range(0, len(words), 64):
+            own = words[start:start + 64]
+            row, (place, spot) = np.zeros(len(items.vocabulary)), items.known(own)
+            np.add.at(row, spot, items.weight[spot])
+            passages.append(row / np.sqrt((items.rarity[(own % decontamination.BUCKETS).astype(int)].astype(float) ** 2).sum()))
+    found = np.zeros((len(items.vocabulary),) * 2)
+    for row in decontamination._word_pairs(frame, [items]).collect():
+        if row.word < 0:
+            assert row["values"][0] == len(passages)
+        else:
+            np.add.at(found[row.word], row.others, row["values"])
+    assert np.allclose(found, np.array(passages).T @ np.array(passages))
+
+
 def test_words_of_all_scripts():
     """Made up for the test: characters of scripts without spaces are words, and so are numbers."""
     def words(text):
