@@ -28,8 +28,10 @@ from shopgrid.llm.words import span_hashes, term_spans, text_bytes, text_slices
 BLOCK, PASSAGE = 16, 4
 #: Dimensions of the latent space and refining rounds of the SVD.
 RANK, ROUNDS = 256, 2
-#: Word pairs that a task gathers before it passes their sums on.
-PAIRS_HELD = 1 << 21
+#: Words of texts that a task gathers before it pairs them and passes the sums on.
+WORDS_HELD = 1 << 22
+#: Words that are paired at a time.
+WORDS_PAIRED = 1 << 15
 #: Word matrices of up to this many entries are added up in place, larger ones by sorting.
 ENTRIES = 1 << 25
 #: Parts of benchmark items that share a latent space; fewer than its dimensions, as unlike parts need one each.
@@ -98,8 +100,8 @@ def common_words(item: list[int], words: list[int]) -> int:
         masks[word] = masks.get(word, 0) | 1 << i
     full = (1 << len(item)) - 1
     rest = full
-    for word in words:
-        hit = rest & masks.get(word, 0)
+    for mask in filter(None, map(masks.get, words)):
+        hit = rest & mask
         rest = ((rest + hit) | (rest - hit)) & full
     return len(item) - rest.bit_count()
 
@@ -147,10 +149,16 @@ class LatentItems:
         return words[self._rarity(words) >= np.log1p(1 / COMMON)].tolist()
 
     def place(self, space: np.ndarray) -> None:
-        """Use the columns of ``space`` as the latent dimensions."""
+        """Use the columns of ``space`` as the latent dimensions.
+
+        A passage's products with the parts are sums over its words, so each word's own are
+        taken here once, unless there are more parts than dimensions.
+        """
         self.space = (space * self.weight[:, None]).astype(np.float32)
         latent = self.vectors @ space
         self.latent = (latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+        if len(self.latent) <= self.space.shape[1]:
+            self.space, self.latent = self.space @ self.latent.T, None
         del self.vectors  # the search does without them
 
     def known(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,7 +169,7 @@ class LatentItems:
         return place, spot[place]
 
     def passages(self, words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The latent vector of every passage, its first word and its end."""
+        """The cosine of every passage with every part, the passage's first word and its end."""
         starts, first = _blocks(before, BLOCK)
         last = np.repeat(first[1:], np.diff(first)) - 1
         ends = np.minimum(starts + BLOCK * PASSAGE, np.repeat(before[1:], np.diff(first)))
@@ -169,14 +177,16 @@ class LatentItems:
         sums = _block_sums(self.space, rows, np.searchsorted(place, np.append(starts, len(words))))
         total, block = sums.copy(), np.arange(len(starts))
         for step in range(1, PASSAGE):
-            inside = np.flatnonzero(block + step <= last)
-            total[inside] += sums[inside + step]
+            beyond = np.flatnonzero(block + step > last)  # the text ends before
+            whole = total[beyond]
+            total[:-step] += sums[step:]
+            total[beyond] = whole
         size = np.concatenate(([0], np.cumsum(self._rarity(words).astype(np.float64) ** 2)))
         total /= np.sqrt(np.maximum(size[ends] - size[starts], 1e-9))[:, None].astype(np.float32)
-        return total, starts, ends
+        return total if self.latent is None else total @ self.latent.T, starts, ends
 
-    def pairs(self, words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-        """The transposed times the plain TF-IDF matrix of disjoint passages, and the number of passages.
+    def pairs(self, words: np.ndarray, before: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The transposed times the plain TF-IDF matrix of disjoint passages, some passages at a time.
 
         The parts of its entries are given by row * words + column and their value,
         for each pair of words in one triangle, for a word with itself by halves.
@@ -185,23 +195,28 @@ class LatentItems:
         place, rows = self.known(words)
         edge = np.append(starts, len(words))
         size = np.concatenate(([0], np.cumsum(self._rarity(words).astype(np.float64) ** 2)))
-        passage = np.searchsorted(starts, place, side="right") - 1
-        value = self.weight[rows] / np.sqrt(np.maximum(size[edge[passage + 1]] - size[edge[passage]], 1e-9))
-        found, products, near = [rows * len(self.vocabulary) + rows], [value * value / 2], np.arange(len(rows))
-        for step in range(1, BLOCK * PASSAGE):
-            near = near[near + step < len(rows)]
-            near = near[passage[near] == passage[near + step]]
-            if not len(near):
-                break
-            one, other = rows[near], rows[near + step]
-            found.append(np.minimum(one, other) * len(self.vocabulary) + np.maximum(one, other))
-            products.append(value[near] * value[near + step])
-        return np.concatenate(found), np.concatenate(products), len(starts)
+        norm = np.sqrt(np.maximum(size[edge[1:]] - size[edge[:-1]], 1e-9))
+        bounds = np.searchsorted(place, edge)
+        cuts = np.unique(np.append(np.searchsorted(bounds, np.arange(0, len(place), WORDS_PAIRED)), len(starts)))
+        for first, last in zip(cuts, cuts[1:]):
+            known = np.diff(bounds[first:last + 1])
+            own = rows[bounds[first]:bounds[last]]
+            value = self.weight[own] / np.repeat(norm[first:last], known)
+            left = np.repeat(np.cumsum(known), known) - np.arange(len(own))  # words up to the passage's end
+            found, products, near = [own * len(self.vocabulary) + own], [value * value / 2], np.arange(len(own))
+            for step in range(1, BLOCK * PASSAGE):
+                near = near[left[near] > step]
+                if not len(near):
+                    break
+                one, other = own[near], own[near + step]
+                found.append(np.minimum(one, other) * len(self.vocabulary) + np.maximum(one, other))
+                products.append(value[near] * value[near + step])
+            yield np.concatenate(found), np.concatenate(products)
 
     def matches(self, words: np.ndarray, before: np.ndarray, cosine: float = COSINE) -> Iterator[tuple[int, int, float, bool]]:
         """(text, item, share of the item's words found in order, answer found) of every confirmed item."""
-        latent, starts, ends = self.passages(words, before)
-        passage, part = np.nonzero(latent @ self.latent.T >= cosine)
+        near_parts, starts, ends = self.passages(words, before)
+        passage, part = np.nonzero(near_parts >= cosine)
         owner = np.searchsorted(before, starts[passage], side="right") - 1
         best: dict[tuple[int, int], tuple[float, bool]] = {}
         first, last = starts[passage] - self.ahead[part] - BLOCK, ends[passage] + self.behind[part] + BLOCK
@@ -228,6 +243,18 @@ def _summed(keys: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray
     return found[first], np.add.reduceat(values[order], first)
 
 
+def _sums(parts: Iterator[tuple[np.ndarray, np.ndarray]], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys below ``size`` with the sums of their values, for all parts together if the keys are few enough."""
+    if size > ENTRIES:
+        yield from (_summed(keys, values, size) for keys, values in parts)
+        return
+    total = np.zeros(size)
+    for keys, values in parts:
+        np.add.at(total, keys, values)
+    found = np.flatnonzero(total)
+    yield found, total[found]
+
+
 def _word_pairs(docs: DataFrame, models: list[LatentItems]) -> DataFrame:
     """(space, word, others, values): the rows of each space's word matrix, added up over the passages of all documents.
 
@@ -235,31 +262,25 @@ def _word_pairs(docs: DataFrame, models: list[LatentItems]) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, passages = [([], []) for _ in shared.value], 0
-
-        def sums(space: int) -> pa.RecordBatch:
-            width = len(shared.value[space].vocabulary)
-            found, values = _summed(*map(np.concatenate, held[space]), width**2)
-            held[space] = ([], [])
-            return pa.RecordBatch.from_pydict({"space": pa.array([space] * len(found), pa.int32()), "word": found // width, "other": found % width, "value": values})
+    def sums(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for space, items in enumerate(shared.value):
+            width = len(items.vocabulary)
+            for found, values in _sums((part for words, before in held for part in items.pairs(words, before)), width**2):
+                yield pa.RecordBatch.from_pydict({"space": pa.array([space] * len(found), pa.int32()), "word": found // width, "other": found % width, "value": values})
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, passages = [], 0
         for batch in batches:
             for part in text_slices(batch):
                 words, before = text_words(part.column("text"))
-                if not len(words):
-                    continue
-                for space, items in enumerate(shared.value):
-                    found, values, count = items.pairs(words, before)
-                    if len(found):
-                        found, values = _summed(found, values, len(items.vocabulary) ** 2)
-                        held[space][0].append(found)
-                        held[space][1].append(values)
-                    if sum(map(len, held[space][0])) * len(held) > PAIRS_HELD:
-                        yield sums(space)
-                passages += count
+                if len(words):
+                    held.append((words, before))
+                    passages += len(_blocks(before, BLOCK * PASSAGE)[0])
+                if sum(len(words) for words, _ in held) > WORDS_HELD:
+                    yield from sums(held)
+                    held = []
+        yield from sums(held) if held else ()
         if passages:
-            yield from (sums(space) for space in range(len(held)) if held[space][0])
             yield pa.RecordBatch.from_pydict({"space": pa.array([0], pa.int32()), "word": [-1], "other": [-1], "value": [float(passages)]})
 
     sums = docs.select("text").mapInArrow(run, "space int, word long, other long, value double").groupBy("space", "word", "other").agg(F.sum("value").alias("value"))

@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text that are hashed at a time; one longer text is taken alone.
 SLICE_BYTES = 4 << 20
+#: Spans that are hashed at a time; their bytes take many times their size meanwhile.
+SPANS_AT_A_TIME = 1 << 15
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -105,12 +107,16 @@ def span_hashes(raw: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     """A 64-bit hash of each span of bytes, with A-Z taken in lower case."""
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
-    first = np.cumsum(lengths) - lengths
-    place = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
-    code = _CODES[LOWER[raw[np.repeat(starts, lengths) + place]]]
+    hashes = np.empty(len(starts), dtype=np.uint64)
     with np.errstate(over="ignore"):
         powers = np.multiply.accumulate(np.full(int(lengths.max()), _STEP, dtype=np.uint64))
-        return mix(np.add.reduceat(code * powers[place], first) + lengths.astype(np.uint64))
+        for at in range(0, len(starts), SPANS_AT_A_TIME):
+            begins, sizes = starts[at:at + SPANS_AT_A_TIME], lengths[at:at + SPANS_AT_A_TIME]
+            first = np.cumsum(sizes) - sizes
+            place = np.arange(int(sizes.sum())) - np.repeat(first, sizes)
+            code = _CODES[LOWER[raw[np.repeat(begins, sizes) + place]]]
+            hashes[at:at + SPANS_AT_A_TIME] = mix(np.add.reduceat(code * powers[place], first) + sizes.astype(np.uint64))
+    return hashes
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -94,6 +94,20 @@ def test_word_matrix_holds_all_documents(spark):
     assert np.allclose(found, np.array(passages).T @ np.array(passages))
 
 
+def test_words_are_paired_some_passages_at_a_time(monkeypatch):
+    rng = random.Random(21)
+    texts = [sentence(rng, 300) for _ in range(20)]
+    words, before = text_words(pa.array(texts))
+    items = LatentItems(list(range(20)), [" ".join(text.split()[::10]) for text in texts], [""] * 20, np.ones(decontamination.BUCKETS, dtype=np.float32))
+    whole, = items.pairs(words, before)
+    monkeypatch.setattr(decontamination, "WORDS_PAIRED", 10)
+    parts = list(items.pairs(words, before))
+    assert len(parts) > 5 and max(len(keys) for keys, _ in parts) < len(whole[0]) / 4
+    size = len(items.vocabulary) ** 2
+    (keys, sums), (same, equal) = next(decontamination._sums(iter([whole]), size)), next(decontamination._sums(iter(parts), size))
+    assert (keys == same).all() and np.allclose(sums, equal)
+
+
 def test_words_of_all_scripts():
     """Made up for the test: characters of scripts without spaces are words, and so are numbers."""
     def words(text):
