@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shopgrid.plans import warehouse
+from shopgrid.plans import star, warehouse
 from shopgrid.sources.schemas import STAGING_TABLES
 
 
@@ -78,3 +78,17 @@ def test_csv_extracts_bind_by_position(spark, sf001):
     assert got == want
     staged = spark.read.parquet(warehouse.staging_dir(spark, wdir) + "/order_details")
     assert dict(staged.dtypes)["revenue"] == "decimal(14,2)"
+
+
+def test_repeated_rows_are_removed_after_the_shuffle(spark):
+    """A file split's distinct rows do not fit into a task's memory, so none are gathered before rows are dealt out."""
+    rows = [(1, 10, "a"), (1, 10, "a"), (1, None, "a"), (1, None, "a"), (2, 10, None), (1, 10, "b")]
+    distinct = star.distinct_rows(spark.createDataFrame(rows, "id long, amount long, note string"))
+    assert sorted(map(str, map(tuple, distinct.collect()))) == sorted(map(str, set(rows)))
+    assert_no_aggregate_below_shuffle(distinct)
+
+
+def assert_no_aggregate_below_shuffle(df):
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    lowest = plan.rindex("Exchange hashpartitioning")
+    assert "Aggregate" in plan[:lowest] and "Aggregate" not in plan[lowest:]
