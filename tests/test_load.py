@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shopgrid.plans import star, warehouse
+from shopgrid.plans import products, star, warehouse
 from shopgrid.sources.schemas import STAGING_TABLES
 
 
@@ -88,6 +88,15 @@ def test_repeated_rows_are_removed_after_the_shuffle(spark):
     assert_no_aggregate_below_shuffle(distinct)
 
 
+def test_product_orders_are_counted_after_the_shuffle(spark):
+    rows = [(1, 10, 2), (1, 10, 3), (1, 11, 1), (2, 10, 5), (None, 12, 1)]
+    fact = spark.createDataFrame(rows, "product_id long, order_id long, quantity int").selectExpr(
+        "*", "CAST(quantity AS decimal(14,2)) AS revenue", "CAST(1 AS decimal(18,2)) AS cost", "CAST(2 AS decimal(18,2)) AS profit")
+    totals = products.product_totals(fact)
+    assert {tuple(r)[:4] for r in totals.collect()} == {(1, 2, 6, 6), (2, 1, 5, 5), (None, 1, 1, 1)}
+    assert_no_aggregate_below_shuffle(totals)
+
+
 def assert_no_aggregate_below_shuffle(df):
     plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     lowest = plan.rindex("Exchange hashpartitioning")
