@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopgrid.functions.measures import money_out
-from shopgrid.session import path_exists
+from shopgrid.session import fit_shuffles, path_exists
 from shopgrid.sources.schemas import ALL_SCHEMAS
 
 CHANGE_COLUMNS = ["kind", "order_detail_id", "order_id", "product_id", "quantity", "unit_price", "discount",
@@ -103,6 +103,7 @@ class DailySalesStream:
         orders.write.mode("overwrite").parquet(f"{self.orders_dir}/batch={batch_id}")
         all_orders = self._state(self.orders_dir, "order").drop("batch").dropDuplicates(["order_id"])
         all_lines = self._state(self.lines_dir, "line").drop("batch")
+        fit_shuffles(self.spark, all_lines.count())
         touched_orders = orders.select("order_id").unionByName(lines.select("order_id")).distinct()
         months = (all_orders.join(touched_orders, "order_id", "left_semi")
                   .filter(F.col("order_date").isNotNull())

@@ -6,6 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 
 from frames import compare
+from shopgrid import session
 from shopgrid.plans import sales, star
 from shopgrid.streaming.daily_sales import DailySalesStream
 
@@ -37,3 +38,17 @@ def test_restart_counts_nothing_twice(spark, sf001, duck001):
     final = job()
     final.run(lines_dir, orders_dir, max_files=1)
     assert not compare(final.result(), duck001, sales.DAILY_SALES_SQL)
+
+
+def test_shuffles_grow_with_the_lines_kept(spark, sf001, monkeypatch):
+    setting, work = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    monkeypatch.setattr(session, "PARTITION_ROWS", 200)
+    lines = pq.ParquetFile(os.path.join(sf001, "order_details.parquet")).metadata.num_rows
+    x = star.Extracts.read(spark, sf001)
+    ids = x.customers.select("customer_id")
+    try:
+        DailySalesStream(spark, work, star.resolvable_products(x), ids, x.employees).run(
+            os.path.join(sf001, "order_details.parquet"), os.path.join(sf001, "store_orders.parquet"))
+        assert spark.conf.get(setting) == str(-(-lines // 200))
+    finally:
+        spark.conf.unset(setting)
